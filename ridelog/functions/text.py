@@ -20,8 +20,6 @@ DURATION_PATTERN = r"\A([0-9]*)h ([0-9]*)m ([0-9]*)s\z"
 # year, two-digit minutes and optional two-digit seconds.
 START_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
 
-# A signed decimal integer, the only text that becomes an id.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +39,7 @@ def is_wellformed_duration(normalized: Column | str) -> Column:
     return _col(normalized).rlike(DURATION_PATTERN)
 
 
-def _digits_or_zero(text: Column, group: int) -> Column:
-    run = F.regexp_extract(text, DURATION_PATTERN, group)
+def _to_bigint(run: Column) -> Column:
     return F.when(run == "", F.lit(0).cast("bigint")).otherwise(run.cast("bigint"))
 
 
@@ -50,31 +47,38 @@ def duration_seconds(normalized: Column | str) -> Column:
     """Seconds of a well-formed normalized duration; NULL when it is not well formed.
 
     Fields are unbounded (``90m`` is valid) and an empty digit run counts as 0.
+    Once the shape is checked, the runs are cut out with plain string functions,
+    which are much cheaper than further regular-expression passes.
     """
     text = _col(normalized)
-    secs = (
-        _digits_or_zero(text, 1) * 3600
-        + _digits_or_zero(text, 2) * 60
-        + _digits_or_zero(text, 3)
-    )
+    hours = F.substring_index(text, "h ", 1)
+    minutes = F.substring_index(F.substring_index(text, "m ", 1), "h ", -1)
+    seconds = F.substring_index(F.substring_index(text, "s", 1), "m ", -1)
+    secs = _to_bigint(hours) * 3600 + _to_bigint(minutes) * 60 + _to_bigint(seconds)
     return F.when(is_wellformed_duration(text), secs)
 
 
 def try_parse_start(c: Column | str) -> Column:
-    """Day-first ``d/M/yyyy H:mm[:ss]`` text as TIMESTAMP_NTZ; NULL if misshapen or not a real time."""
-    text = _col(c)
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, START_PATTERN, group).cast("int")
+    """Day-first ``d/M/yyyy H:mm[:ss]`` text as TIMESTAMP_NTZ; NULL if misshapen or not a real time.
 
-    seconds = F.regexp_extract(text, START_PATTERN, 6)
-    sec = F.when(seconds == "", F.lit(0)).otherwise(seconds.cast("int"))
-    parsed = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), sec)
+    One regular expression checks the shape; the fields are then cut out with
+    plain string functions and assembled without reference to any time zone.
+    """
+    text = _col(c)
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    day = F.substring_index(date_part, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(date_part, "/", -1).try_cast("int")
+    hour = F.substring_index(time_part, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(time_part, ":", 2), ":", -1).try_cast("int")
+    has_seconds = F.length(time_part) > F.length(F.substring_index(time_part, ":", 2))
+    sec = F.when(has_seconds, F.substring_index(time_part, ":", -1).try_cast("int")).otherwise(F.lit(0))
+    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, sec)
     # Second 60 would roll over to the next minute; it names no real time.
-    return F.when(text.rlike(START_PATTERN) & (sec <= 59), parsed)
+    return F.when(text.rlike(START_PATTERN), F.when(sec <= 59, parsed))
 
 
 def try_parse_id(c: Column | str) -> Column:
     """Integer text as a 32-bit INT; NULL when the text is not a 32-bit integer."""
-    text = _col(c)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return _col(c).try_cast("int")

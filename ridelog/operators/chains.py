@@ -34,6 +34,14 @@ def with_end(df: DataFrame, start: str = "start_ts", duration: str = "duration_s
     return out.select(*ordered, *rest)
 
 
+def _bucketed(df: DataFrame, by: str, start: str, bucket_days: int) -> DataFrame:
+    # Trips without a user or a start belong to no chain.  Filtering them here,
+    # rather than leaving it to the join, keeps the two branches of the
+    # self-join identical so that Spark reuses one shuffle for both.
+    d = df.withColumn(_B, day_bucket(start, bucket_days))
+    return d.where(F.col(by).isNotNull() & F.col(_B).isNotNull())
+
+
 def label_chains(
     df: DataFrame,
     by: str = "user_id",
@@ -46,16 +54,19 @@ def label_chains(
 
     Requires unique starts per user, as after duplicate resolution.
     """
-    d = df.withColumn(_B, day_bucket(start, bucket_days))
+    d = _bucketed(df, by, start, bucket_days)
     w_in = Window.partitionBy(by, _B).orderBy(F.col(start).asc(), F.col(end).asc())
     d = d.withColumn("__pos", F.row_number().over(w_in)).withColumn("__prev_end", F.lag(end).over(w_in))
     inner_break = (F.col("__pos") > 1) & (F.col(start) > F.col("__prev_end"))
 
+    # The summary takes the whole last row, not just its end: both branches of
+    # the self-join then read the same columns, and Spark reuses one shuffle
+    # for them instead of computing the upstream plan twice.
     summary = d.groupBy(by, _B).agg(
-        F.max_by(F.col(end), F.struct(F.col(start), F.col(end))).alias("__last_end"),
+        F.max_by(F.struct(*[F.col(c) for c in d.columns]), F.struct(F.col(start), F.col(end))).alias("__last"),
         F.min(start).alias("__first_start"),
         F.sum(F.when(inner_break, 1).otherwise(0)).alias("__inner_breaks"),
-    )
+    ).withColumn("__last_end", F.col(f"__last.{end}"))
     w_b = Window.partitionBy(by).orderBy(_B)
     summary = summary.withColumn("__carry_end", F.lag("__last_end").over(w_b))
     first_break = F.when(
@@ -70,7 +81,9 @@ def label_chains(
             F.lit(0),
         ),
     )
-    joined = d.join(summary.select(by, _B, "__first_break", "__breaks_before"), [by, _B])
+    # A sort-merge join keeps the trips in their (user, bucket, start) order, so
+    # the running count after it needs neither a new shuffle nor a new sort.
+    joined = d.join(summary.select(by, _B, "__first_break", "__breaks_before").hint("merge"), [by, _B])
     flag = F.when(F.col("__pos") == 1, F.col("__first_break")).otherwise(F.when(inner_break, 1).otherwise(0))
     chain = F.col("__breaks_before") + F.sum(flag).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
     return joined.withColumn(label, chain.cast("bigint")).select(*df.columns, label)
@@ -129,23 +142,21 @@ def with_predecessor(
     bucket_days: int = 1,
 ) -> DataFrame:
     """Add ``prev_start_ts`` and ``prev_end_ts``: the user's previous trip by start, across buckets."""
-    d = df.withColumn(_B, day_bucket(start, bucket_days))
+    d = _bucketed(df, by, start, bucket_days)
     w_in = Window.partitionBy(by, _B).orderBy(F.col(start).asc(), F.col(end).asc())
     d = d.withColumn("__pos", F.row_number().over(w_in))
     d = d.withColumn("__lag_start", F.lag(start).over(w_in)).withColumn("__lag_end", F.lag(end).over(w_in))
     summary = d.groupBy(by, _B).agg(
-        F.max_by(F.struct(F.col(start).alias("s"), F.col(end).alias("e")), F.struct(F.col(start), F.col(end))).alias(
-            "__last"
-        )
+        F.max_by(F.struct(*[F.col(c) for c in d.columns]), F.struct(F.col(start), F.col(end))).alias("__last")
     )
     w_b = Window.partitionBy(by).orderBy(_B)
     summary = summary.withColumn("__carry", F.lag("__last").over(w_b)).select(by, _B, "__carry")
-    joined = d.join(summary, [by, _B])
+    joined = d.join(summary.hint("merge"), [by, _B])
     first = F.col("__pos") == 1
     return joined.select(
         *df.columns,
-        F.when(first, F.col("__carry.s")).otherwise(F.col("__lag_start")).alias("prev_start_ts"),
-        F.when(first, F.col("__carry.e")).otherwise(F.col("__lag_end")).alias("prev_end_ts"),
+        F.when(first, F.col(f"__carry.{start}")).otherwise(F.col("__lag_start")).alias("prev_start_ts"),
+        F.when(first, F.col(f"__carry.{end}")).otherwise(F.col("__lag_end")).alias("prev_end_ts"),
     )
 
 

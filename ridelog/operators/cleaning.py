@@ -78,8 +78,8 @@ def _abort_on_invalid(kept: DataFrame) -> DataFrame:
     bad_id = F.lit(False)
     for c in ID_COLUMNS:
         bad_id = bad_id | try_parse_id(c).isNull()
-    start = try_parse_start("start_ts")
-    bad = bad_id | start.isNull() | (start <= F.lit(START_FLOOR))
+    bad_start = ~F.coalesce(try_parse_start("start_ts") > F.lit(START_FLOOR), F.lit(False))
+    bad = bad_id | bad_start
     message = F.concat(
         F.lit("trip row cannot be migrated (bad id or start): user_id="),
         F.coalesce(F.col("user_id"), F.lit("NULL")),
