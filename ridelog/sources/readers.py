@@ -15,9 +15,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one file with few row groups is read by one or two
+    tasks, which would then parse every row alone.  A large table yields many
+    splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_trip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trip log: nine nullable text columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, "trip_log"))
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, "trip_log")))
 
 
 def read_recorded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +45,7 @@ def read_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export files, one row per CSV record."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, "trip_lines"))
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, "trip_lines")))
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
