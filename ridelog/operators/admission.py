@@ -8,19 +8,22 @@ user (``clash_accepted``).  Refused candidates block nothing.
 
 Only the last rule depends on order.  It is decided per overlap group of the
 candidates that pass the first three rules: candidates in different groups
-never clash, so a group alone fixes the outcome of its members.  A group of one
-is accepted on the JVM side; larger groups are replayed in arrival order by a
-grouped pandas function that keeps the accepted intervals sorted and finds a
-clash with one binary search per candidate.
+never clash, so a group alone fixes the outcome of its members.  The
+candidates are shuffled by group and sorted by arrival within each partition,
+and a pandas function streams through the partition, keeping each group's
+accepted intervals sorted so that one binary search per candidate finds any
+clash.  Memory holds one group's accepted intervals, never a whole partition
+or user.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import TRIP_COLUMNS, TRIP_REQUIRED
@@ -45,23 +48,36 @@ def _to_micros(series: pd.Series) -> np.ndarray:
     return series.to_numpy(dtype="datetime64[us]").astype(np.int64)
 
 
-def accept_in_arrival_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one overlap group in arrival order; accepted intervals stay sorted and disjoint."""
-    pdf = pdf.sort_values(["arrived_at", "row_id"], kind="mergesort")
-    starts = _to_micros(pdf["start_ts"])
-    ends = _to_micros(pdf["end_ts"])
+def accept_in_arrival_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay overlap groups in arrival order, one partition at a time.
+
+    Rows arrive sorted by (user, group, arrival, row_id), so each group is a
+    contiguous run, possibly split across Arrow batches.  Per group the
+    accepted intervals stay sorted and disjoint, so one binary search finds
+    whether a candidate clashes with any of them.
+    """
+    current = None
     kept_starts: list[int] = []
     kept_ends: list[int] = []
-    accepted = np.zeros(len(pdf), dtype=bool)
-    for i in range(len(pdf)):
-        s, e = int(starts[i]), int(ends[i])
-        j = bisect_right(kept_starts, e) - 1
-        if j >= 0 and kept_ends[j] >= s:
-            continue
-        kept_starts.insert(j + 1, s)
-        kept_ends.insert(j + 1, e)
-        accepted[i] = True
-    return pd.DataFrame({"row_id": pdf["row_id"].to_numpy(), "accepted": accepted})
+    for pdf in batches:
+        users = pdf["user_id"].to_numpy()
+        groups = pdf["group_no"].to_numpy()
+        starts = _to_micros(pdf["start_ts"])
+        ends = _to_micros(pdf["end_ts"])
+        accepted = np.zeros(len(pdf), dtype=bool)
+        for i in range(len(pdf)):
+            key = (users[i], groups[i])
+            if key != current:
+                current = key
+                kept_starts, kept_ends = [], []
+            s, e = int(starts[i]), int(ends[i])
+            j = bisect_right(kept_starts, e) - 1
+            if j >= 0 and kept_ends[j] >= s:
+                continue
+            kept_starts.insert(j + 1, s)
+            kept_ends.insert(j + 1, e)
+            accepted[i] = True
+        yield pd.DataFrame({"row_id": pdf["row_id"].to_numpy(), "accepted": accepted})
 
 
 def admit_in_order(
@@ -80,12 +96,11 @@ def admit_in_order(
     eligible = valid.join(clash_stored, "row_id", "left_anti").checkpoint(eager=True)
 
     grouped = overlap_groups(eligible, by=by, bucket_days=bucket_days)
-    sized = grouped.withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(by, "group_no")))
     contested = (
-        sized.where(F.col("__size") > 1)
-        .select(by, "group_no", "row_id", "arrived_at", "start_ts", "end_ts")
-        .groupBy(by, "group_no")
-        .applyInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
+        grouped.select(by, "group_no", "row_id", "arrived_at", "start_ts", "end_ts")
+        .repartition(by, "group_no")
+        .sortWithinPartitions(by, "group_no", "arrived_at", "row_id")
+        .mapInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
     )
     refused_late = contested.where(~F.col("accepted")).select("row_id", F.lit(True).alias("__late"))
     labelled = (
