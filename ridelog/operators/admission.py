@@ -167,3 +167,134 @@ def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id", b
     return out.withColumn(
         "accepted", (F.col("invalid_rows") + F.col("stored_clash_rows") + F.col("batch_clash_rows")) == 0
     )
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node of an undirected edge list; the component is its least node.
+
+    Min-label propagation: each round every node takes the least label among
+    itself and its neighbours, until no label changes.  Rounds grow with the
+    graph's diameter, not its size; each round's labels are checkpointed so
+    the lineage stays short.
+    """
+    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
+        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
+    )
+    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
+        F.col("a").alias("node"), "label"
+    ).checkpoint(eager=True)
+    while True:
+        offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
+        updated = (
+            offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        )
+        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
+        if changed.isEmpty():
+            return updated.withColumnRenamed("label", "component")
+        labels = updated
+
+
+def _decide_batches(edge_batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each component, accept a batch unless an earlier neighbour batch was accepted.
+
+    Edges arrive sorted by (component, later batch, earlier batch).  A batch
+    that is never the later end of an edge has no earlier neighbour and is
+    accepted; every other batch is decided once all of its edges to earlier
+    batches, which are already decided, have been seen.
+    """
+    current = None
+    verdict: dict = {}
+    pending = None
+    pending_ok = True
+    out_nodes: list = []
+    out_ok: list = []
+
+    def settle():
+        if pending is not None:
+            verdict[pending] = pending_ok
+            out_nodes.append(pending)
+            out_ok.append(pending_ok)
+
+    for pdf in edge_batches:
+        comps = pdf["component"].to_numpy()
+        earlier = pdf["src"].to_numpy()
+        later = pdf["dst"].to_numpy()
+        for i in range(len(pdf)):
+            if comps[i] != current or later[i] != pending:
+                settle()
+                if comps[i] != current:
+                    current = comps[i]
+                    verdict = {}
+                pending, pending_ok = later[i], True
+            e = earlier[i]
+            if e not in verdict:
+                verdict[e] = True
+                out_nodes.append(e)
+                out_ok.append(True)
+            if verdict[e]:
+                pending_ok = False
+        yield pd.DataFrame({"node": out_nodes, "accepted": out_ok})
+        out_nodes, out_ok = [], []
+    settle()
+    yield pd.DataFrame({"node": out_nodes, "accepted": out_ok})
+
+
+def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id", bucket_days: int = 1) -> DataFrame:
+    """Apply the candidates as the multi-row inserts they arrived in (one per ``arrived_at``).
+
+    A batch is refused whole if a row is invalid, clashes with a stored trip,
+    clashes with another row of the batch, or clashes with a row of an earlier
+    accepted batch.  Output: ``arrived_at, row_count, accepted``.
+    """
+    base = candidates.withColumn("__invalid", invalid_reason())
+    batches = base.groupBy("arrived_at").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.when(F.col("__invalid").isNotNull(), 1).otherwise(0)).alias("__n_invalid"),
+    )
+    valid = base.where(F.col("__invalid").isNull()).select("row_id", "arrived_at", by, "start_ts", "end_ts")
+    stored_hit = (
+        with_overlap(valid, stored.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days)
+        .select("arrived_at")
+        .distinct()
+    )
+    pairs = (
+        overlap_pairs(valid, valid, by, bucket_days=bucket_days, left_prefix="a_", right_prefix="b_")
+        .where(F.col("a_row_id") < F.col("b_row_id"))
+        .select(F.col("a_arrived_at").alias("x"), F.col("b_arrived_at").alias("y"))
+        .checkpoint(eager=True)
+    )
+    inner_hit = pairs.where(F.col("x") == F.col("y")).select(F.col("x").alias("arrived_at")).distinct()
+    eligible = (
+        batches.where(F.col("__n_invalid") == 0)
+        .join(stored_hit, "arrived_at", "left_anti")
+        .join(inner_hit, "arrived_at", "left_anti")
+        .select("arrived_at")
+    )
+    edges = (
+        pairs.where(F.col("x") != F.col("y"))
+        .select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"))
+        .distinct()
+        .join(eligible.withColumnRenamed("arrived_at", "src"), "src", "left_semi")
+        .join(eligible.withColumnRenamed("arrived_at", "dst"), "dst", "left_semi")
+        .checkpoint(eager=True)
+    )
+    components = connected_components(edges)
+    ordered = (
+        edges.join(components.withColumnRenamed("node", "dst"), "dst")
+        .repartition("component")
+        .sortWithinPartitions("component", "dst", "src")
+        .select("component", "src", "dst")
+    )
+    verdicts = ordered.mapInPandas(_decide_batches, schema="node timestamp_ntz, accepted boolean")
+    refused_late = verdicts.where(~F.col("accepted")).select(F.col("node").alias("arrived_at"))
+    accepted_batches = eligible.join(refused_late, "arrived_at", "left_anti").select(
+        "arrived_at", F.lit(True).alias("__ok")
+    )
+    return batches.join(accepted_batches, "arrived_at", "left").select(
+        "arrived_at", F.col("row_count").cast("bigint"), F.coalesce(F.col("__ok"), F.lit(False)).alias("accepted")
+    )
+
+
+def clashing_rows(rows: DataFrame, stored: DataFrame, row_id: str, by: str = "user_id", bucket_days: int = 1) -> DataFrame:
+    """The rows that clash with at least one stored trip of their user."""
+    return with_overlap(rows, stored.select(by, "start_ts", "end_ts"), row_id, by=by, bucket_days=bucket_days)

@@ -17,6 +17,7 @@ from ..schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from ..session import fresh_path
 from ..sources.readers import read_candidates, read_recorded_trips
 from ..sources.tables import append_part, read_table
+from .log_jobs import MIGRATION_STAGES_SQL
 
 _VALID_CTE = """valid AS (
   SELECT * FROM trip_candidates
@@ -100,6 +101,29 @@ FROM labeled GROUP BY user_id, chain_no
 """
 
 
+APPEND_CANDIDATES_CHECKED_SQL = f"""
+WITH {_VALID_CTE},
+stored_hits AS (SELECT DISTINCT v.row_id FROM valid v JOIN recorded_trips r ON {_CLASH}),
+batch_hits AS (SELECT DISTINCT a.row_id FROM valid a JOIN valid b
+               ON a.user_id = b.user_id AND a.row_id <> b.row_id AND a.start_ts <= b.end_ts AND b.start_ts <= a.end_ts)
+SELECT (SELECT count(*) FROM trip_candidates) AS row_count,
+       (SELECT count(*) FROM trip_candidates) - (SELECT count(*) FROM valid) AS invalid_rows,
+       (SELECT count(*) FROM stored_hits) AS stored_clash_rows,
+       (SELECT count(*) FROM batch_hits) AS batch_clash_rows,
+       (SELECT count(*) FROM trip_candidates) - (SELECT count(*) FROM valid) + (SELECT count(*) FROM stored_hits)
+         + (SELECT count(*) FROM batch_hits) = 0 AS accepted
+"""
+
+
+APPEND_MIGRATED_TRIPS_SQL = f"""
+WITH {MIGRATION_STAGES_SQL},
+hits AS (SELECT m.* FROM merged m WHERE EXISTS (
+  SELECT 1 FROM recorded_trips r WHERE r.user_id = m.user_id AND m.start_ts <= r.end_ts AND r.start_ts <= m.end_ts))
+SELECT (SELECT count(*) FROM merged) AS migrated_rows, (SELECT count(*) FROM hits) AS clashing_rows,
+       (SELECT count(*) FROM hits) = 0 AS appended
+"""
+
+
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return admission.valid_candidates(read_candidates(spark, tables_dir))
 
@@ -213,3 +237,34 @@ def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame
     if check.first()["accepted"]:
         append_part(candidates.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batch")
     return check
+
+
+def append_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each arrival batch accepted or refused whole, in arrival order; accepted rows are appended."""
+    candidates = read_candidates(spark, tables_dir)
+    verdicts = admission.apply_batches(candidates, read_recorded_trips(spark, tables_dir)).checkpoint(eager=True)
+    accepted = candidates.join(verdicts.where(F.col("accepted")).select("arrived_at"), "arrived_at", "left_semi")
+    append_part(accepted.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batches")
+    return verdicts
+
+
+def append_migrated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the raw log and append it to the stored table as one insert, refused whole on any clash."""
+    from ..sources.readers import read_trip_log
+    from .migration import migrate
+
+    migrated = migrate(read_trip_log(spark, tables_dir)).checkpoint(eager=True)
+    constraints.assert_valid(migrated)
+    keyed = migrated.withColumn("__row", F.monotonically_increasing_id())
+    clashing = admission.clashing_rows(keyed, read_recorded_trips(spark, tables_dir), "__row")
+    counts = migrated.agg(F.count(F.lit(1)).alias("migrated_rows")).select("*", F.lit(1).alias("__one")).join(
+        clashing.agg(F.count(F.lit(1)).alias("clashing_rows")).select("*", F.lit(1).alias("__one")), "__one"
+    )
+    result = counts.select(
+        F.col("migrated_rows").cast("bigint"),
+        F.col("clashing_rows").cast("bigint"),
+        (F.col("clashing_rows") == 0).alias("appended"),
+    ).checkpoint(eager=True)
+    if result.first()["appended"]:
+        append_part(migrated, fresh_path(spark, "guarded_trips"), "migration")
+    return result

@@ -48,15 +48,22 @@ _KEPT_SQL = (
     f"AND duration IS NOT NULL AND NOT contains(duration, '-') AND regexp_full_match({_NORM}, '{_DUR_RE}')"
 )
 
-CLEAN_TRIPS_SQL = f"""
+def clean_sql(source: str) -> str:
+    """DuckDB statement of the cleaning over the raw rows in relation ``source``."""
+    return f"""
 SELECT period, CAST(user_id AS INTEGER) AS user_id, CAST({_start_sql('start_ts')} AS TIMESTAMP) AS start_ts,
        CAST(origin_id AS INTEGER) AS origin_id, CAST(dest_id AS INTEGER) AS dest_id,
        CAST({_secs_sql(_NORM)} AS BIGINT) AS duration_s
-FROM trip_log WHERE {_KEPT_SQL}
+FROM {source} WHERE {_KEPT_SQL}
 """
 
-_RESOLVED_CTE = f"""
-clean AS ({CLEAN_TRIPS_SQL}),
+
+CLEAN_TRIPS_SQL = clean_sql("trip_log")
+
+def migration_ctes(source: str) -> str:
+    """DuckDB common table expressions for every migration stage over raw rows in ``source``."""
+    return f"""
+clean AS ({clean_sql(source)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY user_id, start_ts
                                ORDER BY duration_s, period NULLS FIRST, origin_id, dest_id) AS rn,
@@ -75,6 +82,9 @@ merged AS (
   FROM labeled GROUP BY user_id, chain_no)
 """
 
+
+MIGRATION_STAGES_SQL = migration_ctes("trip_log")
+
 DROP_INCOMPLETE_TRIPS_SQL = """
 SELECT * FROM trip_log
 WHERE user_id IS NOT NULL AND start_ts IS NOT NULL AND origin_id IS NOT NULL AND dest_id IS NOT NULL
@@ -136,23 +146,23 @@ FROM (SELECT count(*) AS rows_per_key FROM clean GROUP BY user_id, start_ts) GRO
 """
 
 SECOND_SHORTEST_TRIPS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT period, user_id, start_ts, origin_id, dest_id, duration_s FROM ranked WHERE rn = 2
 """
 
-RESOLVE_DUPLICATE_KEYS_SQL = f"WITH {_RESOLVED_CTE} SELECT * FROM resolved"
+RESOLVE_DUPLICATE_KEYS_SQL = f"WITH {MIGRATION_STAGES_SQL} SELECT * FROM resolved"
 
-TRIP_END_TIMES_SQL = f"WITH {_RESOLVED_CTE} SELECT * FROM ends"
+TRIP_END_TIMES_SQL = f"WITH {MIGRATION_STAGES_SQL} SELECT * FROM ends"
 
-DISTINCT_TRIP_USERS_SQL = f"WITH {_RESOLVED_CTE} SELECT DISTINCT user_id FROM ends"
+DISTINCT_TRIP_USERS_SQL = f"WITH {MIGRATION_STAGES_SQL} SELECT DISTINCT user_id FROM ends"
 
 LABEL_TRIP_CHAINS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT period, user_id, start_ts, origin_id, dest_id, end_ts, CAST(chain_no AS BIGINT) AS chain_no FROM labeled
 """
 
 CHAINS_SHORTENED_BY_NESTING_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT user_id, start_ts, end_ts, latest_member_end, trips FROM (
   SELECT user_id, min(start_ts) AS start_ts, last(end_ts ORDER BY start_ts) AS end_ts,
          max(end_ts) AS latest_member_end, count(*) AS trips
@@ -161,17 +171,17 @@ WHERE latest_member_end > end_ts
 """
 
 TOUCHING_TRIP_PAIRS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT user_id, prev_start_ts, start_ts FROM (
   SELECT user_id, start_ts, lag(start_ts) OVER w AS prev_start_ts, lag(end_ts) OVER w AS prev_end_ts
   FROM ends WINDOW w AS (PARTITION BY user_id ORDER BY start_ts))
 WHERE start_ts = prev_end_ts
 """
 
-MIGRATE_TRIP_LOG_SQL = f"WITH {_RESOLVED_CTE} SELECT * FROM merged"
+MIGRATE_TRIP_LOG_SQL = f"WITH {MIGRATION_STAGES_SQL} SELECT * FROM merged"
 
 MIGRATION_STAGE_COUNTS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT (SELECT count(*) FROM trip_log) AS raw_rows,
        (SELECT count(*) FROM clean) AS clean_rows,
        (SELECT count(*) FROM (SELECT 1 FROM clean GROUP BY user_id, start_ts HAVING count(*) >= 2)) AS repeated_keys,
@@ -181,7 +191,7 @@ SELECT (SELECT count(*) FROM trip_log) AS raw_rows,
 """
 
 USER_TRIP_SUMMARY_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT c.user_id, c.clean_rows, r.resolved_trips, m.merged_trips, m.ride_seconds
 FROM (SELECT user_id, count(*) AS clean_rows FROM clean GROUP BY user_id) c
 JOIN (SELECT user_id, count(*) AS resolved_trips FROM resolved GROUP BY user_id) r USING (user_id)
@@ -191,24 +201,24 @@ JOIN (SELECT user_id, count(*) AS merged_trips,
 """
 
 MERGED_TRIPS_PER_PERIOD_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT period, count(*) AS trips, count(DISTINCT user_id) AS users FROM merged GROUP BY period
 """
 
 STATION_FLOW_COUNTS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT origin_id, dest_id, count(*) AS trips FROM merged GROUP BY origin_id, dest_id
 """
 
 TOP_ORIGIN_STATIONS_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT CAST(row_number() OVER (ORDER BY trips DESC, origin_id) AS INTEGER) AS station_rank, origin_id, trips
 FROM (SELECT origin_id, count(*) AS trips FROM merged GROUP BY origin_id)
 QUALIFY station_rank <= 10
 """
 
 DAILY_MERGED_USAGE_SQL = f"""
-WITH {_RESOLVED_CTE}
+WITH {MIGRATION_STAGES_SQL}
 SELECT CAST(start_ts AS DATE) AS trip_date, count(*) AS trips, count(DISTINCT user_id) AS users,
        CAST(sum(epoch(end_ts) - epoch(start_ts)) AS BIGINT) AS ride_seconds
 FROM merged GROUP BY CAST(start_ts AS DATE)
