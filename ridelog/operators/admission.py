@@ -85,15 +85,26 @@ def admit_in_order(
     stored: DataFrame,
     by: str = "user_id",
     bucket_days: int = 1,
+    admitted: DataFrame | None = None,
 ) -> DataFrame:
-    """Label every candidate: ``row_id, accepted, reason`` (reason NULL when accepted)."""
+    """Label every candidate: ``row_id, accepted, reason`` (reason NULL when accepted).
+
+    ``admitted`` holds candidates accepted earlier (by an earlier micro-batch);
+    a clash with one of them counts as ``clash_accepted``.
+    """
     base = candidates.withColumn("__invalid", invalid_reason())
     valid = base.where(F.col("__invalid").isNull()).select("row_id", "arrived_at", by, "start_ts", "end_ts")
     stored_keys = stored.select(by, "start_ts", "end_ts")
     clash_stored = with_overlap(valid, stored_keys, "row_id", by=by, bucket_days=bucket_days).select("row_id")
+    open_rows = valid.join(clash_stored, "row_id", "left_anti")
+    if admitted is not None:
+        clash_earlier = with_overlap(
+            open_rows, admitted.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days
+        ).select("row_id", F.lit(True).alias("__late"))
+        open_rows = open_rows.join(clash_earlier.select("row_id"), "row_id", "left_anti")
     # The eligible set is read twice below; materialising it cuts the lineage
     # and keeps the interval join from running again.
-    eligible = valid.join(clash_stored, "row_id", "left_anti").checkpoint(eager=True)
+    eligible = open_rows.checkpoint(eager=True)
 
     grouped = overlap_groups(eligible, by=by, bucket_days=bucket_days)
     contested = (
@@ -103,6 +114,8 @@ def admit_in_order(
         .mapInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
     )
     refused_late = contested.where(~F.col("accepted")).select("row_id", F.lit(True).alias("__late"))
+    if admitted is not None:
+        refused_late = refused_late.unionByName(clash_earlier)
     labelled = (
         base.select("row_id", "__invalid")
         .join(clash_stored.select("row_id", F.lit(True).alias("__stored")), "row_id", "left")
