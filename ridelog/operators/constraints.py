@@ -70,13 +70,28 @@ def audit(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def violation_counts(df: DataFrame, key: Sequence[str] = KEY, required: Sequence[str] = TRIP_REQUIRED) -> dict[str, int]:
-    """Counts of rows breaking NOT NULL, end >= start and key uniqueness."""
-    row = df.agg(
-        F.sum(F.when(any_null(required), 1).otherwise(0)).alias("null"),
-        F.sum(F.when(F.col("end_ts") < F.col("start_ts"), 1).otherwise(0)).alias("order"),
+    """Counts of rows breaking NOT NULL, end >= start and key uniqueness, in one pass.
+
+    Rows are grouped by key with partial aggregation; the per-key counts then
+    fold into three totals, so the check costs one shuffle of at most one row
+    per key and map task.
+    """
+
+    def flag(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0))
+
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        flag(any_null(required)).alias("__null"),
+        flag(F.col("end_ts") < F.col("start_ts")).alias("__order"),
+    )
+    repeated = (F.col("__n") > 1) & ~any_null(key)
+    row = per_key.agg(
+        F.sum("__null").alias("null"),
+        F.sum("__order").alias("order"),
+        F.sum(F.when(repeated, F.col("__n")).otherwise(0)).alias("key"),
     ).first()
-    dup = duplicate_keys(df.where(~any_null(key)), key).agg(F.sum("row_count")).first()[0]
-    return {"null": int(row["null"] or 0), "order": int(row["order"] or 0), "key": int(dup or 0)}
+    return {name: int(row[name] or 0) for name in ("null", "order", "key")}
 
 
 def assert_valid(df: DataFrame) -> None:

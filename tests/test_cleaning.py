@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+JOB_FAILED = (PySparkException, Py4JJavaError)
+
 from helpers import raw_df, raw_row
 from ridelog.functions.text import duration_seconds, normalize_duration, try_parse_start
 from ridelog.operators import cleaning
@@ -73,15 +76,15 @@ def test_null_period_survives(spark):
 )
 def test_kept_row_with_bad_field_fails_the_job(spark, bad):
     raw = raw_df(spark, [raw_row(), raw_row(**bad)])
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         cleaning.clean_trips(raw).collect()
 
 
 def test_failure_fires_even_when_columns_are_pruned(spark):
     raw = raw_df(spark, [raw_row(), raw_row(start_ts="31/02/2020 10:05")])
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         cleaning.clean_trips(raw).select("period").collect()
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         cleaning.clean_trips(raw).count()
 
 

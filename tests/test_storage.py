@@ -6,8 +6,11 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+JOB_FAILED = (PySparkException, Py4JJavaError)
+
 from conftest import tables_dir
 from helpers import raw_df, raw_row, trips_df
 from ridelog.plans import migration
@@ -29,7 +32,7 @@ def test_parts_are_written_once(spark):
 def test_failed_migration_writes_nothing(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="ridelog-mig-"), "trips")
     raw = raw_df(spark, [raw_row(), raw_row(start_ts="31/02/2020 10:05")])
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         migration.migrate_to(raw, root)
     assert committed_parts(spark, root) == {}
     good = raw_df(spark, [raw_row()])
