@@ -224,6 +224,15 @@ SELECT CAST(start_ts AS DATE) AS trip_date, count(*) AS trips, count(DISTINCT us
 FROM merged GROUP BY CAST(start_ts AS DATE)
 """
 
+STATION_BALANCE_BY_DAY_SQL = f"""
+WITH {MIGRATION_STAGES_SQL},
+trip_ends AS (SELECT CAST(start_ts AS DATE) AS trip_date, origin_id AS station_id, 1 AS o, 0 AS i FROM merged
+         UNION ALL
+         SELECT CAST(start_ts AS DATE) AS trip_date, dest_id AS station_id, 0 AS o, 1 AS i FROM merged)
+SELECT station_id, trip_date, sum(o) AS departures, sum(i) AS arrivals, sum(o) - sum(i) AS net_outflow
+FROM trip_ends GROUP BY station_id, trip_date
+"""
+
 
 # -- Jobs ----------------------------------------------------------------------
 
@@ -365,3 +374,8 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate median, p90 and p99 of resolved trip durations."""
     return reports.approx_duration_quantiles(migration.resolved_trips(read_trip_log(spark, tables_dir)))
 
+
+
+def station_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: merged trips leaving and arriving, and the net outflow."""
+    return reports.station_balance_by_day(migration.migrate(read_trip_log(spark, tables_dir)))

@@ -55,3 +55,21 @@ def approx_duration_quantiles(resolved: DataFrame, qs=(0.5, 0.9, 0.99), accuracy
     return row.select(
         F.posexplode(F.col("v")).alias("i", "seconds")
     ).select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), F.col("seconds").cast("bigint"))
+
+
+def station_balance_by_day(merged: DataFrame) -> DataFrame:
+    """Per station and pick-up day: merged trips leaving, arriving, and the net outflow.
+
+    Each trip counts once at its origin and once at its destination (a round
+    trip counts at both ends of one station); the two sides are stacked and
+    summed with partial aggregation, so no join is needed.
+    """
+    day = F.to_date("start_ts").alias("trip_date")
+    ends = merged.select(day, F.col("origin_id").alias("station_id"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
+        merged.select(day, F.col("dest_id").alias("station_id"), F.lit(0).alias("out"), F.lit(1).alias("in"))
+    )
+    return ends.groupBy("station_id", "trip_date").agg(
+        F.sum("out").cast("bigint").alias("departures"),
+        F.sum("in").cast("bigint").alias("arrivals"),
+        (F.sum("out") - F.sum("in")).cast("bigint").alias("net_outflow"),
+    )

@@ -33,6 +33,7 @@ CASES = [
     (log_jobs, "station_flow_counts"),
     (log_jobs, "top_origin_stations"),
     (log_jobs, "daily_merged_usage"),
+    (log_jobs, "station_balance_by_day"),
     (guard_jobs, "candidate_constraint_report"),
     (guard_jobs, "candidate_overlap_pairs"),
     (guard_jobs, "candidate_overlap_counts"),
