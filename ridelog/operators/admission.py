@@ -105,8 +105,17 @@ def admit_in_order(
     # The eligible set is read twice below; materialising it cuts the lineage
     # and keeps the interval join from running again.
     eligible = open_rows.checkpoint(eager=True)
+    # Of several eligible offers with the same user and interval only the
+    # first to arrive can be accepted: a later copy clashes with it, or with
+    # whatever accepted trip refused it.  Collapsing copies with a partial
+    # aggregate keeps a hot group of resubmissions out of the ordered replay.
+    first = eligible.groupBy(by, "start_ts", "end_ts").agg(F.min(F.struct("arrived_at", "row_id")).alias("__first"))
+    firsts = first.select(
+        "__first.row_id", "__first.arrived_at", by, "start_ts", "end_ts"
+    ).checkpoint(eager=True)
+    later_copies = eligible.select("row_id").join(firsts.select("row_id"), "row_id", "left_anti")
 
-    grouped = overlap_groups(eligible, by=by, bucket_days=bucket_days)
+    grouped = overlap_groups(firsts, by=by, bucket_days=bucket_days)
     contested = (
         grouped.select(by, "group_no", "row_id", "arrived_at", "start_ts", "end_ts")
         .repartition(by, "group_no")
@@ -114,6 +123,7 @@ def admit_in_order(
         .mapInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
     )
     refused_late = contested.where(~F.col("accepted")).select("row_id", F.lit(True).alias("__late"))
+    refused_late = refused_late.unionByName(later_copies.select("row_id", F.lit(True).alias("__late")))
     if admitted is not None:
         refused_late = refused_late.unionByName(clash_earlier)
     labelled = (

@@ -57,7 +57,9 @@ def migrate_to(raw: DataFrame, root: str, bucket_days: int = 1) -> DataFrame:
     """
     spark = raw.sparkSession
     if MIGRATION_PART not in committed_parts(spark, root):
-        merged = migrate(raw, bucket_days).checkpoint(eager=True)
+        # Files sorted by (user, start) compress better and let readers skip
+        # row groups by user and time from the Parquet min/max statistics.
+        merged = migrate(raw, bucket_days).sortWithinPartitions("user_id", "start_ts").checkpoint(eager=True)
         assert_valid(merged)
         append_part(merged, root, MIGRATION_PART)
     return read_table(spark, root)
@@ -99,7 +101,9 @@ def stage_counts(raw: DataFrame, bucket_days: int = 1) -> DataFrame:
 
 def user_summary(raw: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Per user: clean rows, resolved trips, merged trips and ridden seconds after merging."""
-    clean = clean_trips(raw)
+    # Three aggregates read the cleaned rows; materialise them once instead
+    # of scanning and parsing the raw log three times.
+    clean = clean_trips(raw).checkpoint(eager=True)
     clean_per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("clean_rows"))
     resolved = resolve_duplicates(clean)
     resolved_per_user = resolved.groupBy("user_id").agg(F.count(F.lit(1)).alias("resolved_trips"))

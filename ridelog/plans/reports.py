@@ -23,16 +23,14 @@ def station_flow_counts(merged: DataFrame) -> DataFrame:
 def top_origin_stations(merged: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` origin stations with the most merged trips, ties by station number.
 
-    The per-station counts are one row per station; the global rank runs over
-    them in a single task, which is the feature of a top-k report.
+    Ordering then limiting plans as a distributed top-k (each task keeps its
+    best ``k``, then the ``k`` per task are merged), so no task sees every
+    station; the rank is numbered over the ``k`` survivors only.
     """
     counts = merged.groupBy("origin_id").agg(F.count(F.lit(1)).alias("trips"))
-    w = Window.orderBy(F.col("trips").desc(), F.col("origin_id").asc())
-    return (
-        counts.withColumn("station_rank", F.row_number().over(w))
-        .where(F.col("station_rank") <= k)
-        .select(F.col("station_rank").cast("int"), "origin_id", "trips")
-    )
+    order = [F.col("trips").desc(), F.col("origin_id").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("station_rank"), "origin_id", "trips")
 
 
 def daily_usage(merged: DataFrame) -> DataFrame:

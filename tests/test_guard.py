@@ -98,3 +98,11 @@ def test_batches_applied_whole_in_order(spark):
     ]
     out = {r.arrived_at.minute: r.accepted for r in admission.apply_batches(spark.createDataFrame(rows, CANDIDATE_SCHEMA), stored).collect()}
     assert out == {0: True, 1: False, 2: True, 3: False, 4: False}
+
+
+def test_repeated_offers_only_first_copy_can_win(spark, stored):
+    # A copy is refused whether its first copy was accepted or refused by an
+    # accepted trip; a copy of a stored clash stays a stored clash.
+    assert _labels(spark, stored, [(30, 40), (30, 40), (35, 45), (35, 45), (50, 55), (15, 16), (15, 16), (50, 55)]) == [
+        (True, None), (False, "clash_accepted"), (False, "clash_accepted"), (False, "clash_accepted"),
+        (True, None), (False, "clash_stored"), (False, "clash_stored"), (False, "clash_accepted")]

@@ -98,3 +98,32 @@ def test_admitted_trips_form_a_clean_batch(spark, rows):
     admitted = cands.join(labels.where("accepted"), "row_id", "left_semi")
     check = admission.batch_check(admitted, stored).first()
     assert check["accepted"]
+
+
+def _replay_by_hand(cands, stored):
+    """Sequential admission in (arrival, row_id) order, straight from the rules."""
+    accepted, out = [], {}
+    for i, arrived, u, s, e in sorted(cands, key=lambda r: (r[1], r[0])):
+        if any(u == su and s <= se and ss <= e for su, ss, se in stored):
+            out[i] = "clash_stored"
+        elif any(u == au and s <= ae and as_ <= e for au, as_, ae in accepted):
+            out[i] = "clash_accepted"
+        else:
+            out[i] = None
+            accepted.append((u, s, e))
+    return out
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 6), st.integers(0, 3), st.integers(0, 3)), max_size=30))
+def test_admission_matches_sequential_replay(spark, rows):
+    # few distinct intervals and arrival times, so copies and arrival ties are common
+    stored = [(1, 20, 22)]
+    cands = [(i, (i * 5) % 4, u, s * 4, s * 4 + n) for i, (u, s, n, _) in enumerate(rows)]
+    df = spark.createDataFrame(
+        [(i, dt.datetime(2021, 1, 1, 0, a), "p", u, at(s), 1, 2, at(e)) for i, a, u, s, e in cands],
+        CANDIDATE_SCHEMA,
+    )
+    stored_df = spark.createDataFrame([("p", u, at(s), 1, 1, at(e)) for u, s, e in stored], TRIP_SCHEMA)
+    got = {r.row_id: r.reason for r in admission.admit_in_order(df, stored_df).collect()}
+    assert got == _replay_by_hand(cands, stored)
