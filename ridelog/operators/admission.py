@@ -151,17 +151,36 @@ def guarded_state(stored: DataFrame, candidates: DataFrame, labels: DataFrame) -
     )
 
 
+def _count_if(cond: Column) -> Column:
+    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+
+def _outcome_counts() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("offered"),
+        _count_if(F.col("accepted")).alias("accepted"),
+        *[_count_if(F.col("reason") == r).alias(r) for r in REASONS],
+    ]
+
+
 def summary_by_day(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     """Per calendar date of arrival: offered, accepted and refused per reason."""
     joined = candidates.select("row_id", F.to_date("arrived_at").alias("arrival_date")).join(labels, "row_id")
+    return joined.groupBy("arrival_date").agg(*_outcome_counts())
 
-    def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    return joined.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("offered"),
-        count_if(F.col("accepted")).alias("accepted"),
-        *[count_if(F.col("reason") == r).alias(r) for r in REASONS],
+def refusals_by_user(candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per user with at least one refused offer: offered, accepted, refused, and refused per reason.
+
+    Points at clients that keep offering trips that cannot be stored.  Offers
+    without a user form one NULL group.  The counts are partial aggregates, so
+    a user with a huge share of the offers is summed map-side.
+    """
+    joined = candidates.select("row_id", "user_id").join(labels, "row_id")
+    counts = joined.groupBy("user_id").agg(*_outcome_counts())
+    refused = (F.col("offered") - F.col("accepted")).alias("refused")
+    return counts.where(F.col("offered") > F.col("accepted")).select(
+        "user_id", "offered", "accepted", refused, *REASONS
     )
 
 
@@ -171,10 +190,13 @@ def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id", b
     base = candidates.withColumn("__invalid", invalid_reason())
     valid = base.where(F.col("__invalid").isNull()).select("row_id", by, "start_ts", "end_ts")
     stored_hits = with_overlap(valid, stored.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days)
-    pairs = overlap_pairs(valid, valid, by, bucket_days=bucket_days, left_prefix="a_", right_prefix="b_").where(
-        F.col("a_row_id") != F.col("b_row_id")
+    # A row clashes with another row of the batch exactly when its overlap
+    # group holds two or more rows, so group sizes count the clashing rows
+    # without enumerating pairs, which a hot user-day would make quadratic.
+    group_sizes = overlap_groups(valid, by=by, bucket_days=bucket_days).groupBy(by, "group_no").agg(
+        F.count(F.lit(1)).alias("__size")
     )
-    batch_hits = pairs.select(F.col("a_row_id").alias("row_id")).distinct()
+    batch_hits = group_sizes.where(F.col("__size") >= 2).select(F.col("__size").alias("__rows"))
     one = F.lit(1).alias("__one")
     counts = [
         base.agg(
@@ -182,7 +204,7 @@ def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id", b
             F.sum(F.when(F.col("__invalid").isNotNull(), 1).otherwise(0)).alias("invalid_rows"),
         ).select("*", one),
         stored_hits.agg(F.count(F.lit(1)).alias("stored_clash_rows")).select("*", one),
-        batch_hits.agg(F.count(F.lit(1)).alias("batch_clash_rows")).select("*", one),
+        batch_hits.agg(F.sum("__rows").alias("batch_clash_rows")).select("*", one),
     ]
     out = counts[0].join(counts[1], "__one").join(counts[2], "__one")
     cols = ["row_count", "invalid_rows", "stored_clash_rows", "batch_clash_rows"]

@@ -126,6 +126,16 @@ def chain_extents(labeled: DataFrame, by: str = "user_id", label: str = "chain_n
     )
 
 
+def chain_size_histogram(labeled: DataFrame, by: str = "user_id", label: str = "chain_no") -> DataFrame:
+    """How many merged trips were built from 1, 2, 3, ... resolved trips: ``chain_trips, merged_trips``.
+
+    Shows how much the merge compacts the log.  Two partial aggregates: trips
+    per chain, then chains per size.
+    """
+    sizes = labeled.groupBy(by, label).agg(F.count(F.lit(1)).alias("chain_trips"))
+    return sizes.groupBy("chain_trips").agg(F.count(F.lit(1)).alias("merged_trips"))
+
+
 def chains_shortened_by_nesting(labeled: DataFrame, by: str = "user_id") -> DataFrame:
     """Merged trips whose end was pulled back by a nested trip."""
     ext = chain_extents(labeled, by)

@@ -219,6 +219,12 @@ def admission_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return admission.summary_by_day(candidates, labels)
 
 
+def guard_rejects_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user with refused offers: offered, accepted, refused, and refused per reason."""
+    candidates, _, labels = _labels(spark, tables_dir)
+    return admission.refusals_by_user(candidates, labels)
+
+
 def guarded_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after the guard, with admitted trips appended as a new part."""
     candidates, stored, labels = _labels(spark, tables_dir)

@@ -233,6 +233,12 @@ SELECT station_id, trip_date, sum(o) AS departures, sum(i) AS arrivals, sum(o) -
 FROM trip_ends GROUP BY station_id, trip_date
 """
 
+CHAIN_LENGTH_HISTOGRAM_SQL = f"""
+WITH {MIGRATION_STAGES_SQL}
+SELECT chain_trips, count(*) AS merged_trips
+FROM (SELECT count(*) AS chain_trips FROM labeled GROUP BY user_id, chain_no) GROUP BY chain_trips
+"""
+
 
 # -- Jobs ----------------------------------------------------------------------
 
@@ -379,3 +385,8 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def station_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day: merged trips leaving and arriving, and the net outflow."""
     return reports.station_balance_by_day(migration.migrate(read_trip_log(spark, tables_dir)))
+
+
+def chain_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many merged trips were built from one, two, three or more resolved trips."""
+    return chains.chain_size_histogram(migration.labeled_chains(read_trip_log(spark, tables_dir)))

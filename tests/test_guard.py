@@ -106,3 +106,24 @@ def test_repeated_offers_only_first_copy_can_win(spark, stored):
     assert _labels(spark, stored, [(30, 40), (30, 40), (35, 45), (35, 45), (50, 55), (15, 16), (15, 16), (50, 55)]) == [
         (True, None), (False, "clash_accepted"), (False, "clash_accepted"), (False, "clash_accepted"),
         (True, None), (False, "clash_stored"), (False, "clash_stored"), (False, "clash_accepted")]
+
+
+def test_refusals_by_user(spark, stored):
+    cands = candidates_df(spark, [(30, 40), (35, 45), (15, 16), (40, 30)], user=7).unionByName(
+        candidates_df(spark, [(10, 20), (50, 60)], user=8, first_row=10)
+    )
+    labels = admission.admit_in_order(cands, stored)
+    out = {r.user_id: r.asDict() for r in admission.refusals_by_user(cands, labels).collect()}
+    assert list(out) == [7]
+    assert out[7] == {"user_id": 7, "offered": 4, "accepted": 1, "refused": 3, "null_field": 0,
+                      "inverted": 1, "clash_stored": 1, "clash_accepted": 1}
+
+
+def test_batch_clash_rows_counted_per_row(spark, stored):
+    intervals = [(30, 40), (35, 50), (45, 60), (70, 80), (90, 95), (95, 99), (2000, 2000), (2000, 2000)]
+    by_hand = sum(
+        any(i != j and s <= e2 and s2 <= e for j, (s2, e2) in enumerate(intervals)) for i, (s, e) in enumerate(intervals)
+    )
+    row = admission.batch_check(candidates_df(spark, intervals), stored).first()
+    assert row["batch_clash_rows"] == by_hand == 7
+    assert row["stored_clash_rows"] == 0 and not row["accepted"]

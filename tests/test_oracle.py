@@ -27,6 +27,7 @@ CASES = [
     (log_jobs, "label_trip_chains"),
     (log_jobs, "chains_shortened_by_nesting"),
     (log_jobs, "touching_trip_pairs"),
+    (log_jobs, "chain_length_histogram"),
     (log_jobs, "migrate_trip_log"),
     (log_jobs, "user_trip_summary"),
     (log_jobs, "merged_trips_per_period"),
@@ -49,7 +50,8 @@ CASES = [
 ]
 
 # The tables with nulls, repeated rows and repeated keys, for the core of the migration.
-ODD_CASES = ["clean_trips", "dropped_trip_rows", "resolve_duplicate_keys", "label_trip_chains", "migrate_trip_log"]
+ODD_CASES = ["clean_trips", "dropped_trip_rows", "resolve_duplicate_keys", "label_trip_chains", "chain_length_histogram",
+             "migrate_trip_log"]
 
 
 @pytest.fixture(scope="module")
