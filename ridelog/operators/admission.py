@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import TRIP_COLUMNS, TRIP_REQUIRED
+from ..session import materialize
 from .constraints import any_null
 from .groups import overlap_groups
 from .interval_join import overlap_pairs, with_overlap
@@ -104,7 +105,7 @@ def admit_in_order(
         open_rows = open_rows.join(clash_earlier.select("row_id"), "row_id", "left_anti")
     # The eligible set is read twice below; materialising it cuts the lineage
     # and keeps the interval join from running again.
-    eligible = open_rows.checkpoint(eager=True)
+    eligible = open_rows.transform(materialize)
     # Of several eligible offers with the same user and interval only the
     # first to arrive can be accepted: a later copy clashes with it, or with
     # whatever accepted trip refused it.  Collapsing copies with a partial
@@ -112,7 +113,7 @@ def admit_in_order(
     first = eligible.groupBy(by, "start_ts", "end_ts").agg(F.min(F.struct("arrived_at", "row_id")).alias("__first"))
     firsts = first.select(
         "__first.row_id", "__first.arrived_at", by, "start_ts", "end_ts"
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     later_copies = eligible.select("row_id").join(firsts.select("row_id"), "row_id", "left_anti")
 
     grouped = overlap_groups(firsts, by=by, bucket_days=bucket_days)
@@ -227,11 +228,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
         F.col("a").alias("node"), "label"
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     while True:
         offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
         updated = (
-            offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+            offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).transform(materialize)
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
         if changed.isEmpty():
@@ -306,7 +307,7 @@ def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id",
         overlap_pairs(valid, valid, by, bucket_days=bucket_days, left_prefix="a_", right_prefix="b_")
         .where(F.col("a_row_id") < F.col("b_row_id"))
         .select(F.col("a_arrived_at").alias("x"), F.col("b_arrived_at").alias("y"))
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     inner_hit = pairs.where(F.col("x") == F.col("y")).select(F.col("x").alias("arrived_at")).distinct()
     eligible = (
@@ -321,7 +322,7 @@ def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id",
         .distinct()
         .join(eligible.withColumnRenamed("arrived_at", "src"), "src", "left_semi")
         .join(eligible.withColumnRenamed("arrived_at", "dst"), "dst", "left_semi")
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     components = connected_components(edges)
     ordered = (

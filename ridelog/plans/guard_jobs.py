@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import admission, constraints, interval_join
 from ..operators.chains import merge_chains
 from ..schemas import TRIP_COLUMNS, TRIP_SCHEMA
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources.readers import read_candidates, read_recorded_trips
 from ..sources.tables import append_part, read_table
 from .log_jobs import MIGRATION_STAGES_SQL
@@ -195,14 +195,14 @@ def remerge_recorded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table with each user's chained trips merged again, written as a new version."""
     merged = merge_chains(read_recorded_trips(spark, tables_dir))
     root = fresh_path(spark, "remerged_trips")
-    append_part(merged.checkpoint(eager=True), root, "remerge")
+    append_part(merged.transform(materialize), root, "remerge")
     return read_table(spark, root)
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     candidates = read_candidates(spark, tables_dir)
     stored = read_recorded_trips(spark, tables_dir)
-    labels = admission.admit_in_order(candidates, stored).checkpoint(eager=True)
+    labels = admission.admit_in_order(candidates, stored).transform(materialize)
     return candidates, stored, labels
 
 
@@ -239,7 +239,7 @@ def guarded_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All offered trips as one insert: why it would fail; appended only when nothing clashes."""
     candidates = read_candidates(spark, tables_dir)
-    check = admission.batch_check(candidates, read_recorded_trips(spark, tables_dir)).checkpoint(eager=True)
+    check = admission.batch_check(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
     if check.first()["accepted"]:
         append_part(candidates.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batch")
     return check
@@ -248,7 +248,7 @@ def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame
 def append_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arrival batch accepted or refused whole, in arrival order; accepted rows are appended."""
     candidates = read_candidates(spark, tables_dir)
-    verdicts = admission.apply_batches(candidates, read_recorded_trips(spark, tables_dir)).checkpoint(eager=True)
+    verdicts = admission.apply_batches(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
     accepted = candidates.join(verdicts.where(F.col("accepted")).select("arrived_at"), "arrived_at", "left_semi")
     append_part(accepted.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batches")
     return verdicts
@@ -259,7 +259,7 @@ def append_migrated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.readers import read_trip_log
     from .migration import migrate
 
-    migrated = migrate(read_trip_log(spark, tables_dir)).checkpoint(eager=True)
+    migrated = migrate(read_trip_log(spark, tables_dir)).transform(materialize)
     constraints.assert_valid(migrated)
     keyed = migrated.withColumn("__row", F.monotonically_increasing_id())
     clashing = admission.clashing_rows(keyed, read_recorded_trips(spark, tables_dir), "__row")
@@ -270,7 +270,7 @@ def append_migrated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("migrated_rows").cast("bigint"),
         F.col("clashing_rows").cast("bigint"),
         (F.col("clashing_rows") == 0).alias("appended"),
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     if result.first()["appended"]:
         append_part(migrated, fresh_path(spark, "guarded_trips"), "migration")
     return result

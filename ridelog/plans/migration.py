@@ -23,6 +23,7 @@ from ..operators.chains import label_chains, merge_chains, with_end
 from ..operators.cleaning import clean_trips
 from ..operators.constraints import assert_valid
 from ..operators.dedupe import key_counts, resolve_duplicates
+from ..session import materialize
 from ..sources.tables import append_part, committed_parts, read_table
 
 MIGRATION_PART = "migration"
@@ -59,7 +60,7 @@ def migrate_to(raw: DataFrame, root: str, bucket_days: int = 1) -> DataFrame:
     if MIGRATION_PART not in committed_parts(spark, root):
         # Files sorted by (user, start) compress better and let readers skip
         # row groups by user and time from the Parquet min/max statistics.
-        merged = migrate(raw, bucket_days).sortWithinPartitions("user_id", "start_ts").checkpoint(eager=True)
+        merged = migrate(raw, bucket_days).sortWithinPartitions("user_id", "start_ts").transform(materialize)
         assert_valid(merged)
         append_part(merged, root, MIGRATION_PART)
     return read_table(spark, root)
@@ -67,7 +68,7 @@ def migrate_to(raw: DataFrame, root: str, bucket_days: int = 1) -> DataFrame:
 
 def stage_counts(raw: DataFrame, bucket_days: int = 1) -> DataFrame:
     """One row of counts after each stage, for monitoring a run."""
-    clean = clean_trips(raw).checkpoint(eager=True)
+    clean = clean_trips(raw).transform(materialize)
     per_key = key_counts(clean).agg(
         F.count(F.lit(1)).alias("resolved_rows"),
         F.sum(F.when(F.col("row_count") >= 2, 1).otherwise(0)).cast("bigint").alias("repeated_keys"),
@@ -103,7 +104,7 @@ def user_summary(raw: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Per user: clean rows, resolved trips, merged trips and ridden seconds after merging."""
     # Three aggregates read the cleaned rows; materialise them once instead
     # of scanning and parsing the raw log three times.
-    clean = clean_trips(raw).checkpoint(eager=True)
+    clean = clean_trips(raw).transform(materialize)
     clean_per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("clean_rows"))
     resolved = resolve_duplicates(clean)
     resolved_per_user = resolved.groupBy("user_id").agg(F.count(F.lit(1)).alias("resolved_trips"))

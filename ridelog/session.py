@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep results exact and plans adaptive.  ANSI mode makes bad
 # casts raise instead of silently producing NULL; AQE re-plans joins from
@@ -53,3 +53,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under :func:`work_dir` for one run's output."""
     return f"{work_dir(spark)}/ridelog/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared work folder, cutting its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor that
+    wrote them.  Use with ``DataFrame.transform``.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
+    return df.checkpoint(eager=True)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.admission import admit_in_order
 from ..schemas import CANDIDATE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from ..session import materialize
 from ..sources.tables import append_part, read_table
 
 LABEL_SCHEMA = "row_id BIGINT, accepted BOOLEAN, reason STRING"
@@ -45,8 +46,8 @@ def guard_batch(batch: DataFrame, batch_id: int, stored: DataFrame, admitted_roo
     spark = batch.sparkSession
     part = _part(batch_id)
     earlier = read_table(spark, admitted_root, schema=TRIP_SCHEMA, exclude=(part,))
-    candidates = batch.checkpoint(eager=True)
-    labels = admit_in_order(candidates, stored, admitted=earlier).checkpoint(eager=True)
+    candidates = batch.transform(materialize)
+    labels = admit_in_order(candidates, stored, admitted=earlier).transform(materialize)
     joined = candidates.join(labels, "row_id")
     append_part(joined.where(F.col("accepted")).select(*TRIP_COLUMNS), admitted_root, part)
     append_part(
