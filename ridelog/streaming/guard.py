@@ -26,6 +26,10 @@ from ..sources.tables import append_part, read_table
 
 LABEL_SCHEMA = "row_id BIGINT, accepted BOOLEAN, reason STRING"
 
+# Most distinct users of one micro-batch that are broadcast to filter the
+# stored and admitted trips (a few tens of MB at most).
+BROADCAST_USER_LIMIT = 1_000_000
+
 
 def candidate_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Offered trips read as a stream of Parquet files, oldest file first."""
@@ -47,6 +51,13 @@ def guard_batch(batch: DataFrame, batch_id: int, stored: DataFrame, admitted_roo
     part = _part(batch_id)
     earlier = read_table(spark, admitted_root, schema=TRIP_SCHEMA, exclude=(part,))
     candidates = batch.transform(materialize)
+    # Only the batch's own users can clash.  When they are few enough, a
+    # broadcast semi join drops every other user's trips map-side, so the
+    # interval join shuffles a slice of the stored table, not all of it.
+    users = candidates.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    if users.count() <= BROADCAST_USER_LIMIT:
+        stored = stored.join(F.broadcast(users), "user_id", "left_semi")
+        earlier = earlier.join(F.broadcast(users), "user_id", "left_semi")
     labels = admit_in_order(candidates, stored, admitted=earlier).transform(materialize)
     joined = candidates.join(labels, "row_id")
     append_part(joined.where(F.col("accepted")).select(*TRIP_COLUMNS), admitted_root, part)
