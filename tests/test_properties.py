@@ -28,7 +28,7 @@ def _trips(spark, rows):
     return spark.createDataFrame(out, TRIP_SCHEMA)
 
 
-def _reference_merge(rows):
+def _merge_by_hand(rows):
     """Chains by hand: follow each trip's predecessor, as the migration does."""
     seen, by_user = set(), {}
     for user, start, length in rows:
@@ -53,11 +53,11 @@ def _reference_merge(rows):
 
 @SETTINGS
 @given(st.lists(trip, max_size=40))
-def test_merge_matches_hand_reference_and_is_stable(spark, rows):
+def test_merge_matches_hand_merge_and_is_stable(spark, rows):
     df = _trips(spark, rows)
     merged = chains.merge_chains(df)
     got = sorted((r.user_id, minutes(r.start_ts), minutes(r.end_ts)) for r in merged.collect())
-    assert got == _reference_merge(rows)
+    assert got == _merge_by_hand(rows)
     again = chains.merge_chains(merged)
     assert sorted((r.user_id, minutes(r.start_ts), minutes(r.end_ts)) for r in again.collect()) == got
     shuffled = chains.merge_chains(df.repartition(5).orderBy("dest_id"))
