@@ -14,6 +14,7 @@ JOB_FAILED = (PySparkException, Py4JJavaError)
 from conftest import tables_dir
 from helpers import raw_df, raw_row, trips_df
 from ridelog.plans import migration
+from ridelog.session import materialize
 from ridelog.sources import exports
 from ridelog.sources.readers import read_trip_csv, read_trip_log, write_trip_csv
 from ridelog.sources.tables import append_part, committed_parts, read_table
@@ -90,3 +91,11 @@ def test_interval_join_is_an_equi_join(spark):
 
     plan = _plan(guard_jobs.candidate_overlap_pairs(spark, tables_dir("sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_materialize_keeps_rows_and_cuts_lineage(spark):
+    df = spark.range(50).selectExpr("id", "id % 7 AS k").groupBy("k").count()
+    out = df.transform(materialize)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
