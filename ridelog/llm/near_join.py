@@ -15,9 +15,9 @@ block is among the first ``size // 3 + 1`` of each in any fixed order.  Only the
 are joined.  Blocks seen often in a sample come last in the order, which keeps
 common passages out of the join without losing a link.
 
-*Verification.*  Pairs that the bit sketches allow are compared exactly.  In a
-large bucket every set first meets a few pivots; only sets that are still in
-different components afterwards meet each other.
+*Verification.*  Pairs that the bit sketches allow are compared exactly.  In each
+bucket every set first meets one pivot; only sets that are still in different
+components afterwards meet each other.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -40,11 +41,10 @@ SMALLEST_BAND = 64
 SMALL_SET_BLOCKS = 1 << 20
 SAMPLE_DOCUMENTS = 5_000
 COMMON_BLOCKS = 200_000
-PIVOTS = 8
 PAIR_SLICE = 256
 
 SETS = "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"
-MEMBERS = "set_id bigint, size int, sketch binary, shingles binary"
+MEMBERS = "set_id bigint, size int, sketch array<bigint>, shingles binary"
 PAIRS = "a bigint, b bigint"
 
 
@@ -84,9 +84,10 @@ def join_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def bit_sketch(shingles: np.ndarray) -> bytes:
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the shingles that fall on each bit, as 64-bit words."""
     bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
-    return np.packbits((bits & 1).astype(bool)).tobytes()
+    return np.packbits((bits & 1).astype(bool)).view(np.int64)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -165,7 +166,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _members_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, sets in _sets(batches):
         rows = [{"set_id": set_id(s), "size": len(s), "sketch": bit_sketch(s), "shingles": s.tobytes()} for s in sets]
-        schema = pa.schema([("set_id", pa.int64()), ("size", pa.int32()), ("sketch", pa.binary()), ("shingles", pa.binary())])
+        schema = pa.schema([("set_id", pa.int64()), ("size", pa.int32()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.binary())])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -178,24 +179,31 @@ def _allowed(sketches: np.ndarray, sizes: np.ndarray, some: np.ndarray, others:
     return (apart <= most) & (np.abs(sizes[some][:, None] - sizes[others][None, :]) <= most)
 
 
-def _pairs_task(batches: Iterator[pa.RecordBatch], pivots_only: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs to compare from sorted rows of (key, set_id, root, size, sketch)."""
+def _pivot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs each set with one pivot of its bucket, from sorted rows of (key, set_id)."""
+    for group in _whole_groups(batches):
+        keys, ids = group.column(0).to_numpy(), group.column(1).to_numpy()
+        # By this order the same sets are pivots in most buckets they share.
+        order = np.lexsort((mix(ids.view(np.uint64)), keys))
+        keys, ids = keys[order], ids[order]
+        first = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), np.arange(len(keys)), 0))
+        pivots = ids[first]
+        pairs = pd.DataFrame({"a": np.minimum(ids, pivots), "b": np.maximum(ids, pivots)})[ids != pivots]
+        yield pa.RecordBatch.from_pandas(pairs.drop_duplicates(), preserve_index=False)
+
+
+def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets in different components that sizes and sketches allow, from sorted (key, set_id, root, size, sketch)."""
     for group in _whole_groups(batches):
         keys, ids, roots, sizes = (group.column(i).to_numpy() for i in range(4))
-        sketches = np.frombuffer(b"".join(group.column(4).to_pylist()), np.uint64).reshape(len(ids), -1)
-        order = mix(ids.view(np.uint64))  # the same sets are pivots in every bucket they share
+        sketches = group.column(4).flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
         cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist()
-        found: set[tuple[int, int]] = set()
         for first, end in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-            rows = first + np.argsort(order[first:end])
-            asked = rows[:PIVOTS] if pivots_only else rows[PIVOTS:]
-            for i in range(0, len(asked), PAIR_SLICE):
-                some = asked[i : i + PAIR_SLICE]
-                a, b = np.nonzero(_allowed(sketches, sizes, some, rows) & (roots[some][:, None] != roots[rows][None, :]))
-                x, y = ids[some[a]], ids[rows[b]]
-                found.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist(), strict=True))
-        a, b = zip(*found, strict=True) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            for i in range(first, end, PAIR_SLICE):
+                some, rest = np.arange(i, min(i + PAIR_SLICE, end)), np.arange(i, end)
+                a, b = np.nonzero(_allowed(sketches, sizes, some, rest) & (roots[some][:, None] != roots[rest][None, :]))
+                x, y = ids[some[a]], ids[rest[b]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
 
 def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,26 +216,38 @@ def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(shared: DataFrame, members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Verified links between sets of one bucket: with pivots at first, then between known components."""
-    rows = shared
-    if roots is not None:
-        rows = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        rows = rows.withColumn("root", F.coalesce("root", "set_id"))
-        open_keys = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        rows = rows.join(open_keys.where((F.col("n") > PIVOTS) & (F.col("low") < F.col("high"))).select("key"), "key", "left_semi")
-    else:
-        rows = rows.withColumn("root", F.col("set_id"))
-    rows = rows.join(members.select("set_id", "size", "sketch"), "set_id").select("key", "set_id", "root", "size", "sketch")
-    pivots_only = roots is None
-    pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _pairs_task(b, pivots_only), PAIRS).distinct()
+def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar; sets travel only for pairs that sizes and sketches allow."""
+    brief = members.select("set_id", "size", "sketch")
+    most = F.floor((F.col("size_a") + F.col("size_b")) / 7)
+    flipped = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    allowed = (
+        pairs.join(brief.toDF("a", "size_a", "sketch_a"), "a").join(brief.toDF("b", "size_b", "sketch_b"), "b")
+        .where((F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.aggregate(flipped, F.lit(0), lambda n, x: n + x) <= most))
+        .select("a", "b")
+    )
     sets = members.select("set_id", "shingles")
     return (
-        pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        allowed.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .select("a", "b", "set_a", "set_b").mapInArrow(_verify_task, PAIRS)
     )
 
 
+def _by_key(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key").sortWithinPartitions("key")
+
+
+def _open_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, set_id, root) of buckets with three or more sets in several components; one key of those with equal sets."""
+    rows = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    buckets = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+        F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content"),
+    )
+    some = buckets.where("n > 2 and low < high").groupBy("content", "n").agg(F.min("key").alias("key"))
+    return rows.join(some.select("key"), "key", "left_semi")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates of every document: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -250,9 +270,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     read = texts.join(readers.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_members_task, MEMBERS)
     members = stored(read.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "members")
 
-    links = stored(_links(shared, members, None), "links")
+    links = stored(_verified(_by_key(shared).mapInArrow(_pivot_pairs, PAIRS).distinct(), members), "links")
     roots = connected_components(links)
-    late = stored(_links(shared, members, roots), "links")
+    buckets = _open_buckets(shared, roots).join(members.select("set_id", "size", "sketch"), "set_id")
+    crossing = _by_key(buckets.select("key", "set_id", "root", "size", "sketch")).mapInArrow(_cross_pairs, PAIRS).distinct()
+    late = stored(_verified(crossing, members), "links")
     if not late.isEmpty():
         roots = connected_components(links.unionByName(late))
 
