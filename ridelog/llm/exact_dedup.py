@@ -3,104 +3,23 @@
 The first pass sets the bits of every text's digest in a filter with two
 levels: a bit hit once, and a bit hit again.  A digest that occurs twice has all
 its bits in the second level, so the second pass lets every other row straight
-through and groups only the rest.  The filter has a fixed largest size; a
-corpus that overfills it sends more rows to the grouping and gets the same
-result.
+through and groups only the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.llm.bloom import bloom_filter
 from ridelog.llm.storage import stored
 
-SLICE_BITS = 1 << 20
-LARGEST_FILTER_BITS = 1 << 28
-BITS_PER_ROW = 16
-SLICE = "slice int, once binary, again binary"
-
 
 def text_digest(text: str = "text") -> Column:
     """Lowercase hex SHA-256 of the UTF-8 text; a null text counts as empty."""
     return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
 
 
-def filter_bits(rows: int) -> int:
-    """Filter size for a number of rows: a power of two, bounded by :data:`LARGEST_FILTER_BITS`."""
-    return min(LARGEST_FILTER_BITS, max(SLICE_BITS, 1 << (BITS_PER_ROW * rows).bit_length()))
-
-
-def _places(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The two bits of each 64-bit key."""
-    keys = keys.view(np.uint64)
-    return np.stack([keys & np.uint64(bits - 1), (keys >> np.uint64(32)) & np.uint64(bits - 1)]).astype(np.int64)
-
-
-def _bitmap(places: np.ndarray) -> np.ndarray:
-    bitmap = np.zeros(SLICE_BITS, bool)
-    bitmap[places] = True
-    return np.packbits(bitmap)
-
-
-def _set_bits(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        places, hits = np.unique(_places(batch.column(0).to_numpy(), bits), return_counts=True)
-        cuts = np.searchsorted(places, np.arange(0, bits + 1, SLICE_BITS))
-        for i in np.flatnonzero(np.diff(cuts)).tolist():
-            at, often = places[cuts[i] : cuts[i + 1]] - i * SLICE_BITS, hits[cuts[i] : cuts[i + 1]] > 1
-            row = {"slice": i, "once": pack(_bitmap(at).tobytes()), "again": pack(_bitmap(at[often]).tobytes())}
-            yield pa.RecordBatch.from_pylist([row], pa.schema([("slice", pa.int32()), ("once", pa.binary()), ("again", pa.binary())]))
-
-
-def _merge_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merges the rows of each slice, which arrive in order of slice; holds one slice at a time."""
-    unpack, now, once, again = zstandard.ZstdDecompressor().decompress, None, None, None
-    schema = pa.schema([("slice", pa.int32()), ("again", pa.binary())])
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["slice"] != now:
-                if now is not None:
-                    yield pa.RecordBatch.from_pylist([{"slice": now, "again": again.tobytes()}], schema)
-                now, once, again = row["slice"], np.zeros(SLICE_BITS // 8, np.uint8), np.zeros(SLICE_BITS // 8, np.uint8)
-            seen = np.frombuffer(unpack(row["once"]), np.uint8)
-            again |= np.frombuffer(unpack(row["again"]), np.uint8) | (once & seen)
-            once |= seen
-    if now is not None:
-        yield pa.RecordBatch.from_pylist([{"slice": now, "again": again.tobytes()}], schema)
-
-
-def repeated_filter(digests: DataFrame, column: str):
-    """A column function that is true for every digest occurring more than once, and for few others."""
-    keys = digests.select(F.xxhash64(column).alias("key"))
-    bits = filter_bits(digests.count())
-    slices = (
-        keys.mapInArrow(lambda b: _set_bits(b, bits), SLICE)
-        .repartition(bits // SLICE_BITS, "slice")
-        .sortWithinPartitions("slice")
-        .mapInArrow(_merge_bits, "slice int, again binary")
-    )
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for row in slices.toLocalIterator():  # at most LARGEST_FILTER_BITS in all
-        first = row["slice"] * SLICE_BITS // 8
-        bitmap[first : first + SLICE_BITS // 8] = np.frombuffer(row["again"], np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(key: pd.Series) -> pd.Series:
-        places = _places(key.to_numpy(np.int64), bits)
-        return pd.Series(((shared.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=0))
-
-    return lambda digest: maybe_repeated(F.xxhash64(digest))
-
-
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Every document with the one that stands for its text.
 
@@ -110,7 +29,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     id and its text count towards the group and are all marked alike.
     """
     digests = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_digest().alias("text_sha256")), "digests")
-    flagged = digests.withColumn("again", repeated_filter(digests, "text_sha256")(F.col("text_sha256")))
+    flagged = digests.withColumn("again", bloom_filter(digests, "text_sha256", repeated=True)(F.col("text_sha256")))
     single = flagged.where("not again").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "text_sha256"
     )
@@ -128,6 +47,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     digests = stored(docs.select(text_digest().alias("digest")), "digests")
     rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-    flagged = rows.withColumn("again", repeated_filter(digests, "digest")(F.col("digest")))
+    flagged = rows.withColumn("again", bloom_filter(digests, "digest", repeated=True)(F.col("digest")))
     picked = flagged.where("again").groupBy("digest").agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
     return flagged.where("not again").select("row").unionByName(picked.select("row")).select("row.*")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.llm.arrow_text import small_batches
+from ridelog.llm.bloom import bloom_filter
 from ridelog.llm.components import connected_components
 from ridelog.llm.shingles import mix, shingle_sets
 from ridelog.llm.storage import stored
@@ -43,8 +44,8 @@ SAMPLE_DOCUMENTS = 5_000
 COMMON_BLOCKS = 200_000
 PAIR_SLICE = 256
 
-SETS = "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"
-MEMBERS = "set_id bigint, size int, sketch array<bigint>, shingles binary"
+SETS = "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>, keys array<bigint>"
+MEMBERS = "doc_id bigint, set_id bigint, shingles binary"
 PAIRS = "a bigint, b bigint"
 
 
@@ -129,9 +130,10 @@ def _keys_task(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
             ],
-            ["doc_id", "n_shingles", "set_id", "keys"],
+            ["doc_id", "n_shingles", "set_id", "sketch", "keys"],
         )
 
 
@@ -164,10 +166,9 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, sets in _sets(batches):
-        rows = [{"set_id": set_id(s), "size": len(s), "sketch": bit_sketch(s), "shingles": s.tobytes()} for s in sets]
-        schema = pa.schema([("set_id", pa.int64()), ("size", pa.int32()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.binary())])
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    for doc_ids, sets in _sets(batches):
+        columns = [pa.array(doc_ids, pa.int64()), pa.array([set_id(s) for s in sets]), pa.array([s.tobytes() for s in sets])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "shingles"])
 
 
 def _allowed(sketches: np.ndarray, sizes: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -216,20 +217,30 @@ def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar; sets travel only for pairs that sizes and sketches allow."""
-    brief = members.select("set_id", "size", "sketch")
+def _verified(pairs: DataFrame, brief: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar.
+
+    Sizes and sketches rule out most pairs.  Only texts of the sets that are
+    left are read again; a Bloom filter picks them where they lie.
+    """
+    known = brief.select("set_id", "size", "sketch")
     most = F.floor((F.col("size_a") + F.col("size_b")) / 7)
     flipped = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    allowed = (
-        pairs.join(brief.toDF("a", "size_a", "sketch_a"), "a").join(brief.toDF("b", "size_b", "sketch_b"), "b")
+    allowed = stored(
+        pairs.join(known.toDF("a", "size_a", "sketch_a"), "a").join(known.toDF("b", "size_b", "sketch_b"), "b")
         .where((F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.aggregate(flipped, F.lit(0), lambda n, x: n + x) <= most))
-        .select("a", "b")
+        .select("a", "b"),
+        "pairs",
     )
-    sets = members.select("set_id", "shingles")
-    return (
+    wanted = allowed.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    readers = stored(brief.join(wanted, "set_id", "left_semi").select("doc_id", "set_id"), "readers")
+    near = texts.where(bloom_filter(readers, "doc_id")(F.col("doc_id")))
+    members = near.mapInArrow(_members_task, MEMBERS).join(readers, ["doc_id", "set_id"], "left_semi")
+    sets = stored(members.select("set_id", "shingles"), "members")
+    return stored(
         allowed.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .select("a", "b", "set_a", "set_b").mapInArrow(_verify_task, PAIRS)
+        .select("a", "b", "set_a", "set_b").mapInArrow(_verify_task, PAIRS),
+        "links",
     )
 
 
@@ -265,20 +276,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         postings.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared_keys, "key bigint, set_id bigint"),
         "shared-keys",
     )
-    wanted = stored(shared.select("set_id").distinct(), "candidates")
-    readers = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    read = texts.join(readers.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_members_task, MEMBERS)
-    members = stored(read.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "members")
+    brief = stored(
+        sets.where("set_id is not null").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
+        ),
+        "sketches",
+    )
 
-    links = stored(_verified(_by_key(shared).mapInArrow(_pivot_pairs, PAIRS).distinct(), members), "links")
+    links = _verified(_by_key(shared).mapInArrow(_pivot_pairs, PAIRS).distinct(), brief, texts)
     roots = connected_components(links)
-    buckets = _open_buckets(shared, roots).join(members.select("set_id", "size", "sketch"), "set_id")
-    crossing = _by_key(buckets.select("key", "set_id", "root", "size", "sketch")).mapInArrow(_cross_pairs, PAIRS).distinct()
-    late = stored(_verified(crossing, members), "links")
+    buckets = _open_buckets(shared, roots).join(brief, "set_id").select("key", "set_id", "root", "size", "sketch")
+    late = _verified(_by_key(buckets).mapInArrow(_cross_pairs, PAIRS).distinct(), brief, texts)
     if not late.isEmpty():
         roots = connected_components(links.unionByName(late))
 
-    named = sets.drop("keys").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = sets.drop("keys", "sketch").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = stored(named.withColumn("root", F.coalesce("root", "set_id")).drop("set_id"), "set-roots")
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select(
