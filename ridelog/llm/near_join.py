@@ -37,14 +37,16 @@ from ridelog.llm.components import connected_components
 from ridelog.llm.shingles import mix, shingle_sets
 from ridelog.llm.storage import stored
 
-SKETCH_BITS = 1024
+# Sketches have four bits or more for each shingle, so that they tell sets apart at any size.
+LEAST_SKETCH_BITS = 1 << 10
+MOST_SKETCH_BITS = 1 << 18
 SMALLEST_BAND = 64
 SMALL_SET_BLOCKS = 1 << 20
 SAMPLE_DOCUMENTS = 5_000
 COMMON_BLOCKS = 200_000
 PAIR_SLICE = 256
 
-SETS = "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>, keys array<bigint>"
+SETS = "doc_id bigint, n_shingles bigint, set_id bigint, sketch binary, keys array<bigint>"
 MEMBERS = "doc_id bigint, set_id bigint, shingles binary"
 PAIRS = "a bigint, b bigint"
 
@@ -85,10 +87,22 @@ def join_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def bit_sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the shingles that fall on each bit, as 64-bit words."""
-    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
-    return np.packbits((bits & 1).astype(bool)).view(np.int64)
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """The parity of the shingles that fall on each bit; larger sets have longer sketches."""
+    bits = min(MOST_SKETCH_BITS, max(LEAST_SKETCH_BITS, 1 << (4 * len(shingles)).bit_length()))
+    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits((flips & 1).astype(bool)).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch brought to ``size`` bytes, as 64-bit words: the same as if it had been made with so many bits."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def sketch_distance(one: bytes, other: bytes) -> int:
+    """In how many bits two sketches differ, at the length of the shorter one."""
+    size = min(len(one), len(other))
+    return int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum())
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -130,7 +144,7 @@ def _keys_task(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([bit_sketch(s) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
             ],
             ["doc_id", "n_shingles", "set_id", "sketch", "keys"],
@@ -197,7 +211,7 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in different components that sizes and sketches allow, from sorted (key, set_id, root, size, sketch)."""
     for group in _whole_groups(batches):
         keys, ids, roots, sizes = (group.column(i).to_numpy() for i in range(4))
-        sketches = group.column(4).flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        sketches = np.stack([folded(x, LEAST_SKETCH_BITS // 8) for x in group.column(4).to_pylist()])
         cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist()
         for first, end in zip(cuts, [*cuts[1:], len(keys)], strict=True):
             for i in range(first, end, PAIR_SLICE):
@@ -207,6 +221,15 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
 
+def _sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the pairs (a, b, size_a, size_b, sketch_a, sketch_b) that may be similar."""
+    for batch in batches:
+        size_a, size_b = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+        apart = [sketch_distance(x, y) for x, y in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)]
+        keep = np.maximum(np.array(apart, np.int64), np.abs(size_a - size_b)) <= (size_a + size_b) // 7
+        yield batch.select([0, 1]).filter(pa.array(keep))
+
+
 def _verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -224,14 +247,9 @@ def _verified(pairs: DataFrame, brief: DataFrame, texts: DataFrame) -> DataFrame
     left are read again; a Bloom filter picks them where they lie.
     """
     known = brief.select("set_id", "size", "sketch")
-    most = F.floor((F.col("size_a") + F.col("size_b")) / 7)
-    flipped = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    allowed = stored(
-        pairs.join(known.toDF("a", "size_a", "sketch_a"), "a").join(known.toDF("b", "size_b", "sketch_b"), "b")
-        .where((F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.aggregate(flipped, F.lit(0), lambda n, x: n + x) <= most))
-        .select("a", "b"),
-        "pairs",
-    )
+    both = pairs.join(known.toDF("a", "size_a", "sketch_a"), "a").join(known.toDF("b", "size_b", "sketch_b"), "b")
+    columns = both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+    allowed = stored(columns.mapInArrow(_sketch_task, PAIRS), "pairs")
     wanted = allowed.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     readers = stored(brief.join(wanted, "set_id", "left_semi").select("doc_id", "set_id"), "readers")
     near = texts.where(bloom_filter(readers, "doc_id")(F.col("doc_id")))
