@@ -211,14 +211,22 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in different components that sizes and sketches allow, from sorted (key, set_id, root, size, sketch)."""
     for group in _whole_groups(batches):
         keys, ids, roots, sizes = (group.column(i).to_numpy() for i in range(4))
-        sketches = np.stack([folded(x, LEAST_SKETCH_BITS // 8) for x in group.column(4).to_pylist()])
+        raw = group.column(4).to_pylist()
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist()
         for first, end in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-            for i in range(first, end, PAIR_SLICE):
-                some, rest = np.arange(i, min(i + PAIR_SLICE, end)), np.arange(i, end)
-                a, b = np.nonzero(_allowed(sketches, sizes, some, rest) & (roots[some][:, None] != roots[rest][None, :]))
-                x, y = ids[some[a]], ids[rest[b]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            # Sets that may be similar have sketches of equal length, or one twice as long as the other.
+            for length in np.unique(lengths[first:end]).tolist():
+                near = first + np.flatnonzero((lengths[first:end] == length) | (lengths[first:end] == 2 * length))
+                sketches = np.stack([folded(raw[i], length) for i in near.tolist()])
+                own = np.flatnonzero(lengths[near] == length)
+                for i in range(0, len(own), PAIR_SLICE):
+                    some = own[i : i + PAIR_SLICE]
+                    differ = roots[near[some]][:, None] != roots[near][None, :]
+                    a, b = np.nonzero(differ & _allowed(sketches, sizes[near], some, np.arange(len(near))))
+                    x, y = ids[near[some[a]]], ids[near[b]]
+                    if len(x):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
 
 def _sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
