@@ -38,3 +38,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def add_seconds(ts: Column | str, seconds: Column | str) -> Column:
     """``ts`` plus a number of seconds on the zone-less calendar."""
     return F.timestamp_add("SECOND", _col(seconds), _col(ts))
+
+
+def local_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01, whatever the session's time zone; any year fits."""
+    c = _col(ts)
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 86_400_000_000 + (seconds * 1_000_000).cast("bigint")

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.intervals import local_micros
 from ..schemas import TRIP_COLUMNS, TRIP_REQUIRED
 from ..session import materialize
 from .constraints import any_null
@@ -45,10 +46,6 @@ def valid_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.where(invalid_reason().isNull())
 
 
-def _to_micros(series: pd.Series) -> np.ndarray:
-    return series.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
 def accept_in_arrival_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replay overlap groups in arrival order, one partition at a time.
 
@@ -63,8 +60,8 @@ def accept_in_arrival_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
     for pdf in batches:
         users = pdf["user_id"].to_numpy()
         groups = pdf["group_no"].to_numpy()
-        starts = _to_micros(pdf["start_ts"])
-        ends = _to_micros(pdf["end_ts"])
+        starts = pdf["start_us"].to_numpy()
+        ends = pdf["end_us"].to_numpy()
         accepted = np.zeros(len(pdf), dtype=bool)
         for i in range(len(pdf)):
             key = (users[i], groups[i])
@@ -121,6 +118,8 @@ def admit_in_order(
         grouped.select(by, "group_no", "row_id", "arrived_at", "start_ts", "end_ts")
         .repartition(by, "group_no")
         .sortWithinPartitions(by, "group_no", "arrived_at", "row_id")
+        # Whole numbers, because pandas times end in the year 2262.
+        .select(by, "group_no", "row_id", local_micros("start_ts").alias("start_us"), local_micros("end_ts").alias("end_us"))
         .mapInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
     )
     refused_late = contested.where(~F.col("accepted")).select("row_id", F.lit(True).alias("__late"))
@@ -329,11 +328,11 @@ def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id",
         edges.join(components.withColumnRenamed("node", "dst"), "dst")
         .repartition("component")
         .sortWithinPartitions("component", "dst", "src")
-        .select("component", "src", "dst")
+        .select("component", local_micros("src").alias("src"), local_micros("dst").alias("dst"))
     )
-    verdicts = ordered.mapInPandas(_decide_batches, schema="node timestamp_ntz, accepted boolean")
-    refused_late = verdicts.where(~F.col("accepted")).select(F.col("node").alias("arrived_at"))
-    accepted_batches = eligible.join(refused_late, "arrived_at", "left_anti").select(
+    verdicts = ordered.mapInPandas(_decide_batches, schema="node bigint, accepted boolean")
+    refused_late = verdicts.where(~F.col("accepted")).select("node")
+    accepted_batches = eligible.join(refused_late, local_micros("arrived_at") == F.col("node"), "left_anti").select(
         "arrived_at", F.lit(True).alias("__ok")
     )
     return batches.join(accepted_batches, "arrived_at", "left").select(

@@ -206,10 +206,32 @@ def _labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     return candidates, stored, labels
 
 
+STORED_PART = "stored"
+
+
+def stored_table(spark: SparkSession, tables_dir: str) -> str:
+    """A table under the work folder that starts with the stored trips; accepted inserts become further parts of it."""
+    root = fresh_path(spark, "trip_table")
+    append_part(read_recorded_trips(spark, tables_dir).select(*TRIP_COLUMNS), root, STORED_PART)
+    return root
+
+
+def insert_trips(spark: SparkSession, root: str, candidates: DataFrame, part: str) -> DataFrame:
+    """Offers trips to the table at ``root`` in arrival order, adds the accepted ones to it, and returns the labels.
+
+    Everything committed to the table by then is checked, so a later insert
+    clashes with the trips that an earlier one added.
+    """
+    labels = admission.admit_in_order(candidates, read_table(spark, root, schema=TRIP_SCHEMA, exclude=(part,)))
+    labels = labels.transform(materialize)
+    append_part(admission.accepted_rows(candidates, labels), root, part)
+    return labels
+
+
 def admit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each offered trip labelled accepted or refused, in arrival order; accepted ones are appended."""
     candidates, _, labels = _labels(spark, tables_dir)
-    append_part(admission.accepted_rows(candidates, labels), fresh_path(spark, "guarded_trips"), "admitted")
+    append_part(admission.accepted_rows(candidates, labels), stored_table(spark, tables_dir), "admitted")
     return labels
 
 
@@ -228,9 +250,9 @@ def guard_rejects_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 def guarded_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after the guard, with admitted trips appended as a new part."""
     candidates, stored, labels = _labels(spark, tables_dir)
-    root = fresh_path(spark, "guarded_trips")
+    root = stored_table(spark, tables_dir)
     append_part(admission.accepted_rows(candidates, labels), root, "admitted")
-    admitted = read_table(spark, root, schema=TRIP_SCHEMA)
+    admitted = read_table(spark, root, schema=TRIP_SCHEMA, exclude=(STORED_PART,))
     return stored.select(*TRIP_COLUMNS, F.lit("stored").alias("source")).unionByName(
         admitted.withColumn("source", F.lit("admitted"))
     )
@@ -241,7 +263,7 @@ def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame
     candidates = read_candidates(spark, tables_dir)
     check = admission.batch_check(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
     if check.first()["accepted"]:
-        append_part(candidates.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batch")
+        append_part(candidates.select(*TRIP_COLUMNS), stored_table(spark, tables_dir), "batch")
     return check
 
 
@@ -250,7 +272,7 @@ def append_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = read_candidates(spark, tables_dir)
     verdicts = admission.apply_batches(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
     accepted = candidates.join(verdicts.where(F.col("accepted")).select("arrived_at"), "arrived_at", "left_semi")
-    append_part(accepted.select(*TRIP_COLUMNS), fresh_path(spark, "guarded_trips"), "batches")
+    append_part(accepted.select(*TRIP_COLUMNS), stored_table(spark, tables_dir), "batches")
     return verdicts
 
 
@@ -272,5 +294,5 @@ def append_migrated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("clashing_rows") == 0).alias("appended"),
     ).transform(materialize)
     if result.first()["appended"]:
-        append_part(migrated, fresh_path(spark, "guarded_trips"), "migration")
+        append_part(migrated, stored_table(spark, tables_dir), "migration")
     return result

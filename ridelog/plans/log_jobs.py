@@ -228,7 +228,7 @@ STATION_BALANCE_BY_DAY_SQL = f"""
 WITH {MIGRATION_STAGES_SQL},
 trip_ends AS (SELECT CAST(start_ts AS DATE) AS trip_date, origin_id AS station_id, 1 AS o, 0 AS i FROM merged
          UNION ALL
-         SELECT CAST(start_ts AS DATE) AS trip_date, dest_id AS station_id, 0 AS o, 1 AS i FROM merged)
+         SELECT CAST(end_ts AS DATE) AS trip_date, dest_id AS station_id, 0 AS o, 1 AS i FROM merged)
 SELECT station_id, trip_date, sum(o) AS departures, sum(i) AS arrivals, sum(o) - sum(i) AS net_outflow
 FROM trip_ends GROUP BY station_id, trip_date
 """

@@ -71,7 +71,7 @@ def stage_counts(raw: DataFrame, bucket_days: int = 1) -> DataFrame:
     clean = clean_trips(raw).transform(materialize)
     per_key = key_counts(clean).agg(
         F.count(F.lit(1)).alias("resolved_rows"),
-        F.sum(F.when(F.col("row_count") >= 2, 1).otherwise(0)).cast("bigint").alias("repeated_keys"),
+        F.count_if(F.col("row_count") >= 2).alias("repeated_keys"),
     )
     totals = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),

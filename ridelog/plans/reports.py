@@ -56,18 +56,16 @@ def approx_duration_quantiles(resolved: DataFrame, qs=(0.5, 0.9, 0.99), accuracy
 
 
 def station_balance_by_day(merged: DataFrame) -> DataFrame:
-    """Per station and pick-up day: merged trips leaving, arriving, and the net outflow.
+    """Per station and day: merged trips leaving, arriving, and the net outflow.
 
-    Each trip counts once at its origin and once at its destination (a round
-    trip counts at both ends of one station); the two sides are stacked and
-    summed with partial aggregation, so no join is needed.
+    A trip leaves its origin on the day of pick-up and reaches its destination
+    on the day of return, so a bike returned after midnight counts for the day
+    it is there.
     """
-    day = F.to_date("start_ts").alias("trip_date")
-    ends = merged.select(day, F.col("origin_id").alias("station_id"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
-        merged.select(day, F.col("dest_id").alias("station_id"), F.lit(0).alias("out"), F.lit(1).alias("in"))
-    )
+    left = F.struct(F.to_date("start_ts").alias("trip_date"), F.col("origin_id").alias("station_id"), F.lit(1).alias("out"))
+    came = F.struct(F.to_date("end_ts").alias("trip_date"), F.col("dest_id").alias("station_id"), F.lit(0).alias("out"))
+    ends = merged.select(F.explode(F.array(left, came)).alias("e")).select("e.*")
+    departures, arrivals = F.sum("out").cast("bigint"), F.sum(1 - F.col("out")).cast("bigint")
     return ends.groupBy("station_id", "trip_date").agg(
-        F.sum("out").cast("bigint").alias("departures"),
-        F.sum("in").cast("bigint").alias("arrivals"),
-        (F.sum("out") - F.sum("in")).cast("bigint").alias("net_outflow"),
+        departures.alias("departures"), arrivals.alias("arrivals"), (departures - arrivals).alias("net_outflow")
     )

@@ -21,7 +21,7 @@ from ..schemas import RAW_COLUMNS
 
 # One field: quoted (with "" for a quote inside), unquoted (not starting with a
 # quote), or empty.  Nine of them, separated by ';', make a record.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 UNQUOTED_FIELD = r'[^";][^;]*'
 FIELD = rf"({QUOTED_FIELD}|{UNQUOTED_FIELD}|)"
 RECORD_PATTERN = r"\A" + ";".join([FIELD] * len(RAW_COLUMNS)) + r"\z"

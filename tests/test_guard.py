@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import at, candidates_df, trips_df
 from ridelog.operators import admission, constraints, interval_join
+from ridelog.plans.guard_jobs import insert_trips
 from ridelog.schemas import CANDIDATE_SCHEMA
+from ridelog.sources.tables import append_part, read_table
 
 
 @pytest.fixture()
@@ -127,3 +130,21 @@ def test_batch_clash_rows_counted_per_row(spark, stored):
     row = admission.batch_check(candidates_df(spark, intervals), stored).first()
     assert row["batch_clash_rows"] == by_hand == 7
     assert row["stored_clash_rows"] == 0 and not row["accepted"]
+
+
+def test_offers_in_distant_years_are_labelled(spark):
+    far = candidates_df(spark, [(0, 10), (5, 20)]).withColumn("start_ts", F.expr("start_ts + interval 7900 years")).withColumn(
+        "end_ts", F.expr("end_ts + interval 7900 years")
+    )
+    labels = {r["row_id"]: r["reason"] for r in admission.admit_in_order(far, trips_df(spark, [(0, 1)])).collect()}
+    assert labels == {1: None, 2: "clash_accepted"}
+
+
+def test_an_insert_is_checked_against_earlier_inserts(spark, tmp_path):
+    root = str(tmp_path / "trips")
+    append_part(trips_df(spark, [(0, 10)]), root, "stored")
+    first = insert_trips(spark, root, candidates_df(spark, [(5, 7), (20, 30)]), "first")
+    second = insert_trips(spark, root, candidates_df(spark, [(25, 26), (40, 50)]), "second")
+    assert [r["reason"] for r in first.orderBy("row_id").collect()] == ["clash_stored", None]
+    assert [r["reason"] for r in second.orderBy("row_id").collect()] == ["clash_stored", None]
+    assert read_table(spark, root).count() == 3

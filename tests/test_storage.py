@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 JOB_FAILED = (PySparkException, Py4JJavaError)
 
@@ -99,3 +100,10 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_a_long_quoted_field_is_read(spark):
+    long_name = "x" * 100_000
+    line = f'201701;7;01/01/2017 08:00;1;"{long_name}";2;B;0H 1MIN 0SEG;01/01/2016'
+    found = spark.createDataFrame([(line,)], "line string").where(F.col("line").rlike(exports.RECORD_PATTERN))
+    assert found.count() == 1
