@@ -8,6 +8,7 @@ a split pattern may look across the gap.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +23,9 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 # Bytes that white space other than space and line feed can begin with in UTF-8.
 MAY_BEGIN_OTHER_SPACE = np.isin(np.arange(256), [*range(0x09), *range(0x0B, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
 REMEMBERED_PIECES = 1_000_000
-PIECES_PER_CALL = 2_000
+# Few pieces a string, since the library slows down on strings with many special tokens; many strings a call.
+PIECES_PER_STRING = 50
+STRINGS_PER_CALL = 200
 
 
 class TextEncoder:
@@ -43,17 +46,19 @@ class TextEncoder:
 
     def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         fresh: dict[bytes, bytes] = {}
-        for first in range(0, len(pieces), PIECES_PER_CALL):
-            part = pieces[first : first + PIECES_PER_CALL]
-            texts = [p.decode() for p in part]
-            ids = np.array(self.joined.encode(self.mark.join(texts), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            if len(cuts) != len(part) - 1:  # a text spells the mark itself
-                fresh.update((p, self._whole(t).tobytes()) for p, t in zip(part, texts, strict=True))
-                continue
-            raw, bounds = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-            for piece, a, b in zip(part, bounds, bounds[1:], strict=False):
-                fresh[piece] = raw[4 * a + 4 : 4 * b]
+        parts = [pieces[i : i + PIECES_PER_STRING] for i in range(0, len(pieces), PIECES_PER_STRING)]
+        for first in range(0, len(parts), STRINGS_PER_CALL):
+            some = parts[first : first + STRINGS_PER_CALL]
+            strings = [self.mark.join(p.decode() for p in part) for part in some]
+            for part, found in zip(some, self.joined.encode_batch_fast(strings, add_special_tokens=False), strict=True):
+                ids = np.array(found.ids, np.uint32)
+                cuts = np.flatnonzero(ids == self.mark_id)
+                if len(cuts) != len(part) - 1:  # a text spells the mark itself
+                    fresh.update((p, self._whole(p.decode()).tobytes()) for p in part)
+                    continue
+                raw, bounds = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
+                for piece, a, b in zip(part, bounds, bounds[1:], strict=False):
+                    fresh[piece] = raw[4 * a + 4 : 4 * b]
         return fresh
 
     def _lookup(self, pieces: list[bytes]) -> list[bytes]:
@@ -99,6 +104,7 @@ class TextEncoder:
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> TextEncoder:
     """One encoder for each file and Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
     return TextEncoder(tokenizer_file)
 
 
