@@ -26,6 +26,7 @@ BUCKET_BITS = 22
 THRESHOLD = 0.3
 FIT_ROUNDS = 300
 PENALTY = 1e-4
+PART_BYTES = 1_000_000  # text whose n-grams are held at once
 
 # ASCII upper case as lower case, white space as a blank.
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -73,12 +74,19 @@ class ToxicityModel:
 
 
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean documents hold each bucket; one count for the whole task."""
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
-        toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        row, bucket = features_of(batch.column(1))
-        buckets, place = np.unique(bucket, return_inverse=True)
-        with_toxic = np.bincount(place, toxic[row], len(buckets)).astype(np.int64)
-        clean = np.bincount(place, minlength=len(buckets)) - with_toxic
+        for part in small_batches(batch, 1, PART_BYTES):
+            toxic = part.column(0).to_numpy()
+            row, bucket = features_of(part.column(1))
+            for label in (0, 1):
+                found, often = np.unique(bucket[toxic[row] == label], return_counts=True)
+                counts[label, found] += often.astype(np.int32)
+    some = np.flatnonzero(counts.any(axis=0))
+    for first in range(0, len(some), 100_000):
+        buckets = some[first : first + 100_000]
+        clean, with_toxic = counts[:, buckets].astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(with_toxic), pa.array(clean)], ["bucket", "toxic", "clean"])
 
 
@@ -139,11 +147,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
     known = docs.sparkSession.sparkContext.broadcast(kept)
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, bucket = features_of(batch.column(1), known.value)
-            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
+        for part in (p for batch in batches for p in small_batches(batch, 1, PART_BYTES)):
+            row, bucket = features_of(part.column(1), known.value)
+            cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
             listed = [bucket[a:b].astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(listed, pa.binary())], ["toxic", "buckets"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(listed, pa.binary())], ["toxic", "buckets"])
 
     sample = rows.mapInArrow(list_features, "toxic int, buckets binary").toPandas()
     lengths = sample["buckets"].map(len).to_numpy() // 4
@@ -163,6 +171,6 @@ def toxicity_of(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        return pd.Series(np.concatenate([np.empty(0), *(shared.value.scores(b.column(0)) for b in small_batches(batch, 0))]))
+        return pd.Series(np.concatenate([np.empty(0), *(shared.value.scores(b.column(0)) for b in small_batches(batch, 0, PART_BYTES))]))
 
     return score(F.coalesce(text.cast("string"), F.lit("")))
