@@ -39,7 +39,7 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
 
-def small_batches(batch: pa.RecordBatch, text_column: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batch: pa.RecordBatch, text_column: int, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cuts a batch between rows so that each part holds few bytes of text, or one long text."""
     if not batch.num_rows:
         return

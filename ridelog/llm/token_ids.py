@@ -22,10 +22,11 @@ from ridelog.llm.arrow_text import binary_slices, small_batches, take_ranges, te
 OTHER_SPACE = re.compile(r"[^\S \n]")
 # Bytes that white space other than space and line feed can begin with in UTF-8.
 MAY_BEGIN_OTHER_SPACE = np.isin(np.arange(256), [*range(0x09), *range(0x0B, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 # Few pieces a string, since the library slows down on strings with many special tokens; many strings a call.
 PIECES_PER_STRING = 50
 STRINGS_PER_CALL = 200
+TEXT_BYTES = 4_000_000  # larger parts share more words
 
 
 class TextEncoder:
@@ -111,7 +112,7 @@ def encoder(tokenizer_file: str) -> TextEncoder:
 def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int):
     """Yields (id column, ids end to end, offsets) for batches of (id, text), the end id appended to each text."""
     for batch in batches:
-        for rows in small_batches(batch, 1):
+        for rows in small_batches(batch, 1, TEXT_BYTES):
             ids, offsets = encoder(tokenizer_file).encode(rows.column(1))
             ids = np.insert(ids, offsets[1:], np.uint32(end_id))
             yield rows.column(0), ids, offsets + np.arange(len(offsets))

@@ -26,7 +26,7 @@ BUCKET_BITS = 22
 THRESHOLD = 0.3
 FIT_ROUNDS = 300
 PENALTY = 1e-4
-PART_BYTES = 1_000_000  # text whose n-grams are held at once
+PART_BYTES = 60_000  # text whose n-grams are held at once
 
 # ASCII upper case as lower case, white space as a blank.
 FOLDED = np.arange(256, dtype=np.uint8)
