@@ -114,12 +114,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
     """Fits the classifier on documents whose ``labels.toxic`` is 0 or 1.
 
     Uses about ``most_documents`` of them at most, spread by a hash of the id.
-    Without labelled rows every text scores 0.5.
+    Each class may fill half of that, and what the rarer one leaves free goes to
+    the other, so a rare class stays whole.  Scores keep to the classes' shares
+    in all labels.  When nothing tells the classes apart, as without toxic or
+    without clean rows, every text scores 0.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
-    share = most_documents / max(1, chosen.count())
-    if share < 1:
-        chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    all_toxic, all_clean = sizes.get(1, 0), sizes.get(0, 0)
+    share_toxic, share_clean = (
+        min(1.0, max(most_documents / 2, most_documents - other) / max(1, own))
+        for own, other in ((all_toxic, all_clean), (all_clean, all_toxic))
+    )
+    if min(share_toxic, share_clean) < 1:
+        share = F.when(F.col("toxic") == 1, share_toxic).otherwise(share_clean)
+        chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # The sample of labels is bounded, so it may be sent to every task.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
@@ -130,7 +139,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
     n_toxic, n_clean = classes.get(1, 0), classes.get(0, 0)
     weights = np.zeros(1 << BUCKET_BITS)
     if not n_toxic or not n_clean:
-        return ToxicityModel(weights, 0.0)
+        return ToxicityModel(weights, -np.inf)
     rate_toxic, rate_clean = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     apart = F.abs(rate_toxic - rate_clean) / F.sqrt(both * (1 - both) + 1e-6)
@@ -143,7 +152,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
     ratios[best["bucket"]] = best["ratio"]
     kept, slots = ratios != 0, np.flatnonzero(ratios)
     if not len(slots):
-        return ToxicityModel(weights, float(np.log(n_toxic / n_clean)))
+        return ToxicityModel(weights, -np.inf)
     known = docs.sparkSession.sparkContext.broadcast(kept)
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +170,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
         sample["toxic"].to_numpy(float), len(slots),
     )
     weights[slots] = found * ratios[slots]
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(weights, float(bias + np.log(share_clean / share_toxic)))
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:

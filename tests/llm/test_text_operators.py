@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from ridelog.llm import (
     components, exact_dedup, jobs, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
+    toxicity,
 )
 
 WORDS = "river stone cloud amber quiet lantern meadow copper winter harbor violet thunder pocket saddle engine marble".split()
@@ -168,6 +169,23 @@ def test_held_out_languages_and_toxicity(spark):
     assert np.mean(right) > 0.75
 
 
+def test_no_text_is_toxic_when_labels_hold_one_class(spark, docs):
+    for labels in ([], [(i, 0) for i in range(len(TEXTS))]):
+        model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        scores = docs.select(toxicity.toxicity_of(docs, model, docs["text"]).alias("score")).collect()
+        assert all(r["score"] < toxicity.THRESHOLD for r in scores)
+
+
+def test_rare_toxic_labels_teach_in_a_large_table(spark):
+    # Made-up texts: four of 400 hold the word that stands for a toxic one.
+    texts = [prose(100 + i, 12) + (" grumblefrotz" if i % 100 == 7 else "") for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 == 7)) for i in range(400)], "doc_id bigint, toxic int")
+    model = toxicity.learn_toxicity(rows, labels, most_documents=40)
+    scores = model.scores(pa.array(texts))
+    assert min(scores[7::100]) > max(np.delete(scores, np.arange(7, 400, 100)))
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     profiles = language.learn_profiles(docs.selectExpr("doc_id", "text", "'xx' as lang"))
     assert profiles.nearest(None) == profiles.nearest("12 ?!") == ("und", 0.0)
