@@ -154,7 +154,15 @@ def test_lines_with_variable_fields_are_dropped(spark):
     texts = [f"{prose(20 + i, 9)}\nvisitor number {i} was greeted by {n} at the gate\nshort line" for i, n in enumerate(names)] + [None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r["doc_id"]: (r["text"], r["dropped"]) for r in line_dedup.drop_recurring_lines(rows).collect()}
-    assert found == {**{i: (f"{prose(20 + i, 9)}\nshort line", 1) for i in range(4)}, 4: ("", 0)}
+    assert found == {**{i: (prose(20 + i, 9), 2) for i in range(4)}, 4: ("", 0)}
+
+
+def test_equal_lines_of_any_kind_are_dropped(spark):
+    same = ["All rights reserved.", "版权所有不得转载", "1 2 3 4 5 6 7 8"]
+    texts = ["\n".join([f"own {n}", "", *same, f"page {i}"]) for i, n in enumerate(["anna", "boris", "chloe"])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["text"], r["dropped"]) for r in line_dedup.drop_recurring_lines(rows).collect()}
+    assert found == {i: (f"own {n}\n\npage {i}", 3) for i, n in enumerate(["anna", "boris", "chloe"])}
 
 
 def test_held_out_languages_and_toxicity(spark):
