@@ -165,6 +165,13 @@ def test_equal_lines_of_any_kind_are_dropped(spark):
     assert found == {i: (f"own {n}\n\npage {i}", 3) for i, n in enumerate(["anna", "boris", "chloe"])}
 
 
+def test_the_first_document_keeps_a_long_line_that_two_share(spark):
+    passage = prose(30, 60)
+    rows = spark.createDataFrame([(i, f"{prose(31 + i, 6)}\n{passage}") for i in (1, 2)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(rows).collect()}
+    assert found == {1: f"{prose(32, 6)}\n{passage}", 2: prose(33, 6)}
+
+
 def test_held_out_languages_and_toxicity(spark):
     tables = tables_dir("sf0.01")
     known = {r["doc_id"]: r["lang"] for r in jobs.documents(spark, tables).select("doc_id", "lang").collect()}
