@@ -1,21 +1,21 @@
 """Encoding with a SentencePiece merge model, with seeded merge dropout, and decoding without loss.
 
-Merges wait in an agenda, best score first.  With dropout, a keyed hash decides
-for each candidate whether it is passed over, so one text gets varied
-segmentations under different seeds, and the same one whenever the seed is the
-same.  Any of them decodes to the text it came from.
+Merges wait in an agenda, best score first.  With dropout, a hash of the seed,
+the document and the place decides for each occurrence of a word which merges
+are passed over, so a word varies within a text and between seeds, and a text is
+segmented the same way whenever the seed is the same.  Any segmentation decodes
+to the text it came from.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,18 @@ from ridelog.llm.shingles import mix
 BLANK = "▁"
 # A blank sign that a text itself holds: no piece contains it, so it is spelled in bytes.
 WRITTEN_BLANK = "\0" + BLANK
-VARIANTS = 2
+LONG_CHUNK = 64  # bytes; longer chunks seldom repeat, so none of their segmentations is remembered
 REMEMBERED_CHUNKS = 1_000_000
 
 
+def _gaps(keys: np.ndarray, draw: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many merges are kept before the next skipped one, when each is skipped with probability ``dropout``."""
+    drawn = mix(keys + np.asarray(draw, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    even = ((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log(even) / np.log1p(-dropout), 1 << 20).astype(np.int64)
+
+
 class MergeModel:
     """The pieces of a model file, and an encoder that remembers how it segmented chunks of text."""
 
@@ -41,14 +49,14 @@ class MergeModel:
         self.spelled = [b"" if special[i] else model.id_to_piece(i).replace(BLANK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.spelled[i] = bytes([value])
-        self.known: dict[tuple[bytes, int], bytes] = {}
+        self.known: dict[bytes | tuple[bytes, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, chunk: str, dropout: float = 0.0, key: int = 0) -> list[int]:
-        """Token ids of a chunk; candidates are skipped when their hash under ``key`` falls below ``dropout``."""
+    def segment(self, chunk: str, skips: Iterable[int] = ()) -> tuple[list[int], int]:
+        """Token ids of a chunk and how many merges came up; those whose places in that order are in ``skips`` are passed over."""
         signs = [BLANK if c == " " else WRITTEN_BLANK if c == BLANK else c for c in chunk]
         after, before = list(range(1, len(signs) + 1)), list(range(-1, len(signs) - 1))
         agenda: list[tuple[float, int, int, str]] = []
-        pieces, limit = self.pieces, int(dropout * (1 << 32))
+        pieces, skipped, came_up = self.pieces, set(skips), 0
 
         def consider(left: int, right: int) -> None:
             joined = signs[left] + signs[right]
@@ -61,7 +69,8 @@ class MergeModel:
             _, left, right, joined = heapq.heappop(agenda)
             if after[left] != right or signs[left] + signs[right] != joined:
                 continue
-            if limit and ((key ^ (left << 20 ^ len(joined))) * 0x9E3779B97F4A7C15 >> 29 & 0xFFFFFFFF) < limit:
+            came_up += 1
+            if came_up - 1 in skipped:
                 continue
             signs[left], signs[right] = joined, ""
             after[left] = after[right]
@@ -76,17 +85,47 @@ class MergeModel:
                 ids.append(pieces[sign][1])
             else:
                 ids.extend(self.bytes[b] for b in (BLANK if sign == WRITTEN_BLANK else sign).encode())
-        return ids
+        return ids, came_up
 
-    def _chunk(self, chunk: bytes, variant: int, dropout: float, seed: int) -> bytes:
-        at = (chunk, variant)
+    def _chunk(self, chunk: bytes, skips: tuple[int, ...] = ()) -> tuple[bytes, int]:
+        """``segment`` with ids as bytes, remembered: the result depends on nothing but the chunk and what is skipped."""
+        at = (chunk, skips) if skips else chunk
         if (found := self.known.get(at)) is None:
-            key = xxhash.xxh3_64_intdigest(chunk, seed + variant) if dropout else 0
-            found = np.array(self.segment(chunk.decode(), dropout, key), "<u4").tobytes()
-            if len(self.known) < REMEMBERED_CHUNKS:
+            ids, came_up = self.segment(chunk.decode(), skips)
+            found = np.array(ids, "<u4").tobytes(), came_up
+            if len(self.known) < REMEMBERED_CHUNKS and len(chunk) <= LONG_CHUNK:
                 self.known[at] = found
         return found
 
+    def _vary(self, which: np.ndarray, chunks: list[bytes], found: list[tuple[bytes, int]], keys: np.ndarray, dropout: float) -> np.ndarray:
+        """Draws the skipped merges of every occurrence by its own key; appends new segmentations to ``found`` and says which to use."""
+        used, skips = which.copy(), [()] * len(chunks)
+        came_up, lengths = np.array([n for _, n in found]), np.array([len(c) for c in chunks])
+        long = lengths[which] > LONG_CHUNK
+        for i in np.flatnonzero(long).tolist():
+            # No more merges come up than three for each sign.
+            gaps = _gaps(keys[i], np.arange(3 * lengths[which[i]]), dropout)
+            places = np.cumsum(gaps + 1) - 1
+            ids, n = self.segment(chunks[which[i]].decode(), places[places < len(places)].tolist())
+            used[i] = len(found)
+            found.append((np.array(ids, "<u4").tobytes(), n))
+        active, place, draw = np.flatnonzero(~long), np.full(len(which), -1), 0
+        origin = list(range(len(chunks))) + [-1] * (len(found) - len(chunks))
+        skips += [()] * (len(found) - len(chunks))
+        came_up = np.append(came_up, np.zeros(len(found) - len(chunks), np.int64))
+        while len(active):
+            place[active] += 1 + _gaps(keys[active], draw, dropout)
+            active = active[place[active] < came_up[used[active]]]
+            pairs, at = np.unique((used[active] << 16) | place[active], return_inverse=True)
+            used[active] = len(found) + at
+            for before, skip in zip((pairs >> 16).tolist(), (pairs & 0xFFFF).tolist(), strict=True):
+                origin.append(origin[before])
+                skips.append((*skips[before], skip))
+                found.append(self._chunk(chunks[origin[-1]], skips[-1]))
+            came_up = np.append(came_up, np.array([n for _, n in found[len(came_up) :]], np.int64))
+            draw += 1
+        return used
+
     def encode(self, texts: pa.Array, row_keys: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and their offsets.  A text begins with a blank that decoding removes."""
         data, rows = text_bytes(texts)
@@ -103,16 +142,15 @@ class MergeModel:
         starts = np.append(np.flatnonzero(begins), len(data))
         coded = binary_slices(data, starts).dictionary_encode()
         which, chunks = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        variant = np.zeros(len(which), np.int64)
+        found, used = [self._chunk(c) for c in chunks], which
         if dropout:
             row = np.searchsorted(rows, starts[:-1], "right") - 1
             place = starts[:-1] - rows[row]
-            variant = (mix(row_keys[row] ^ mix(place.astype(np.uint64) + np.uint64(seed))) % np.uint64(VARIANTS)).astype(np.int64)
-        used, at = np.unique(which * VARIANTS + variant, return_inverse=True)
-        found = [self._chunk(chunks[u // VARIANTS], u % VARIANTS, dropout, seed) for u in used.tolist()]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = take_ranges(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(sizes) - sizes)[at], sizes[at])
-        return ids, np.concatenate([[0], np.cumsum(sizes[at])])[np.searchsorted(starts, rows)]
+            used = self._vary(which, chunks, found, mix(row_keys[row] ^ mix(place.astype(np.uint64) + mix(np.array([seed], np.uint64)))), dropout)
+        coded_ids = [ids for ids, _ in found]
+        sizes = np.fromiter(map(len, coded_ids), np.int64, len(coded_ids)) // 4
+        ids = take_ranges(np.frombuffer(b"".join(coded_ids), np.uint32), (np.cumsum(sizes) - sizes)[used], sizes[used])
+        return ids, np.concatenate([[0], np.cumsum(sizes[used])])[np.searchsorted(starts, rows)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose encoding ``ids`` is."""

@@ -142,6 +142,20 @@ def test_merge_dropout_is_lossless_and_seeded(docs):
     assert runs[0] == runs[1] != runs[2]
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges():
+    model = merge_dropout.MergeModel(jobs.tokenizer("piece_bpe_32k.model"))
+    chunk, times, dropout = " information", 4000, 0.1
+    merges = model.segment(chunk)[1]
+    ids, offsets = model.encode(pa.array([chunk[1:]] * times), np.arange(times, dtype=np.uint64), dropout, 3)
+    seen = [tuple(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])]
+    assert len(set(seen)) > 10
+    whole = sum(s == tuple(model.segment(chunk)[0]) for s in seen) / times
+    assert whole >= (1 - dropout) ** merges - 0.03 and whole < 0.95
+    long = "information" * 40
+    ids, offsets = model.encode(pa.array([long] * 5), np.arange(5, dtype=np.uint64), dropout, 3)
+    assert len({tuple(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])}) == 5
+
+
 def test_licenses_are_found_inside_long_texts(spark):
     texts = [None, "", prose(7, 300) + " Released under the MIT License. " + prose(8, 300), prose(9, 900), "released under the mit"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
