@@ -26,10 +26,20 @@ UNKNOWN = "und"
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """True for the code points below 2**16 that are letters; higher ones count as letters too."""
+    """True for the code points below 2**16 that are letters."""
     return np.array([chr(c).isalpha() for c in range(0x10000)])
 
 
+def _is_letter(points: np.ndarray) -> np.ndarray:
+    """True for each code point that is a letter."""
+    letters = _letters()[np.minimum(points, 0xFFFF)]
+    high = np.flatnonzero(points > 0xFFFF)
+    if len(high):
+        found, place = np.unique(points[high], return_inverse=True)
+        letters[high] = np.array([chr(c).isalpha() for c in found.tolist()])[place]
+    return letters
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sequences of one to three letters (coded as integers) and how often each occurs.
 
@@ -40,7 +50,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     for first in range(0, len(text), SLICE_CHARS):
         part = text[max(0, first - 2) : first + SLICE_CHARS].lower()
         points = np.frombuffer(f" {part} ".encode("utf-32-le"), np.uint32).astype(np.int64)
-        points = np.where(_letters()[np.minimum(points, 0xFFFF)] | (points > 0xFFFF), points, 0)
+        points = np.where(_is_letter(points), points, 0)
         points = points[(points > 0) | np.append(True, points[:-1] > 0)]
         pairs = (points[:-1] << 21) | points[1:]
         triples = (pairs[:-1] << 21) | points[2:]

@@ -217,7 +217,8 @@ def test_rare_toxic_labels_teach_in_a_large_table(spark):
 
 def test_texts_without_letters_have_no_language(spark, docs):
     profiles = language.learn_profiles(docs.selectExpr("doc_id", "text", "'xx' as lang"))
-    assert profiles.nearest(None) == profiles.nearest("12 ?!") == ("und", 0.0)
+    assert profiles.nearest(None) == profiles.nearest("12 ?!") == profiles.nearest("\U0001F600 \U0001F680") == ("und", 0.0)
+    assert profiles.nearest("\U00020000\U00020001")[0] == "xx"
     assert profiles.nearest("river stone")[0] == "xx"
 
 
