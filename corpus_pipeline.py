@@ -15,9 +15,9 @@ from ridelog.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language: those without a text or without a letter."""
+    """Drops documents in none of the learned languages: other languages, random letters, and texts without a letter."""
     profiles = language.learn_profiles(docs)
-    return docs.where(language.language_of(profiles, F.col("text"))["lang_pred"] != language.UNKNOWN)
+    return docs.where(language.language_of(profiles, F.col("text"))["score"] >= language.LEAST_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

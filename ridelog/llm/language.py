@@ -22,6 +22,8 @@ PROFILE_LENGTH = 300
 TRAINING_DOCUMENTS = 20_000
 SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
+# Texts in a learned language score about 0.5 or more, most others and random letters under 0.4.
+LEAST_SCORE = 0.42
 
 
 @lru_cache(maxsize=1)

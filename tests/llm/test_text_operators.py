@@ -13,6 +13,7 @@ import pytest
 from conftest import tables_dir
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridelog.llm import (
     components, exact_dedup, jobs, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
     toxicity,
@@ -222,6 +223,16 @@ def test_texts_without_letters_have_no_language(spark, docs):
     assert profiles.nearest("river stone")[0] == "xx"
 
 
+def test_only_texts_in_learned_languages_are_kept(spark):
+    # Made-up rows: a language that no document is labelled with, and random letters.
+    odd = [(-1, "Это простой текст на языке, которого никто не учил."), (-2, "zxqj vkwq xzzq jjqx wvvk qqzj xkcd pqzt")]
+    known = jobs.documents(spark, tables_dir("sf0.01")).select("doc_id", "text", "lang").where("lang is not null and length(text) > 100")
+    rows = known.unionByName(spark.createDataFrame([(*r, None) for r in odd], "doc_id bigint, text string, lang string"))
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.999 * known.count()
+
+
 def test_nearest_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32)).astype(np.float32)
