@@ -5,6 +5,7 @@ neighbours close in Hamming distance.  Codes are split into bytes, each with a
 table of its own.  Two codes within a radius r agree up to r // bytes bits in at
 least one byte, so probing each table that far finds every code within the
 radius.  What is found is ranked by the inner product of the original vectors.
+Queries with too few codes within the radius are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelog.llm.storage import stored
+
 TRAINING_VECTORS = 10_000
 ROTATION_ROUNDS = 25
 COVERED = 0.995
@@ -154,27 +157,35 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, most: int = 20) -
         ).where("false")
     coder = queries.sparkSession.sparkContext.broadcast(learn_codes(np.stack(picked["vector"]), most))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch], everywhere: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 block = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
                 wanted = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-                tables = MultiIndex(coder.value, coder.value.codes(block))
+                tables = None if everywhere else MultiIndex(coder.value, coder.value.codes(block))
                 for i in range(0, len(query_ids), QUERY_SLICE):
                     some, some_ids = wanted[i : i + QUERY_SLICE], query_ids[i : i + QUERY_SLICE]
-                    near = tables.within_radius(coder.value.codes(some))
+                    near = tables.within_radius(coder.value.codes(some)) if tables else np.ones((len(some), len(ids)), bool)
                     found = best_matches(some_ids, some, ids, block, near, most)
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
-    # Each block of queries meets each block of the index once.
-    blocks = _blocks(index, INDEX_BLOCK).withColumn("block", F.spark_partition_id())
-    meetings = _blocks(asked, QUERY_BLOCK).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-size // INDEX_BLOCK) - 1)))).alias("block"),
-    )
-    found = blocks.join(meetings, "block").drop("block").mapInArrow(search, FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    def ranked(wanted: DataFrame, everywhere: bool) -> DataFrame:
+        # Each block of queries meets each block of the index once.
+        blocks = _blocks(index, INDEX_BLOCK).withColumn("block", F.spark_partition_id())
+        meetings = _blocks(wanted, QUERY_BLOCK).select(
+            F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+            F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-size // INDEX_BLOCK) - 1)))).alias("block"),
+        )
+        found = blocks.join(meetings, "block").drop("block").mapInArrow(lambda b: search(b, everywhere), FOUND)
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+            "query_id", "rank", "vec_id", "score"
+        )
+
+    near = stored(ranked(asked, False), "near-vectors")
+    complete = near.where(F.col("rank") == most).select("query_id")
+    lacking = asked.join(complete, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if lacking.isEmpty():
+        return near
+    return near.join(complete, "query_id", "left_semi").select(near.columns).unionByName(ranked(lacking, True))

@@ -233,6 +233,14 @@ def test_only_texts_in_learned_languages_are_kept(spark):
     assert kept.count() >= 0.999 * known.count()
 
 
+def test_isolated_vectors_among_copies_have_neighbours(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([np.repeat(rng.normal(size=(30, 32)), 60, axis=0), rng.normal(size=(4, 32))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_neighbours(table.where("vec_id >= 1790"), table, 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: 20 for i in range(1790, 1804)}
+
+
 def test_nearest_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32)).astype(np.float32)
