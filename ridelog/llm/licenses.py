@@ -24,16 +24,64 @@ SHINGLE_WORDS = 5
 BANDS = 32
 CONTAINED = 0.75
 
-# License notices as they are commonly written in works they apply to.
+# What tells a license from its relatives, in the wordings of notices, standard
+# headers and the license texts themselves.  Passages are short, because whole
+# texts of related licenses are alike in more than three quarters.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL": ("terms of the GNU Affero General Public License as",),
+    "AGPL-3.0": ("GNU Affero General Public License version 3", "GNU Affero General Public License v3"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004",
+        "released under the Apache License 2.0",
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "Artistic": ("The intent of this document is to state the conditions under which a Package may be copied",),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Use of this source code is governed by a BSD-style license",
+        "Released under the BSD License",
+    ),
+    "CC-BY-4.0": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "Licensed under CC BY 4.0",
+        "Creative Commons Attribution 4.0 International Public License",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ),
+    "CC-BY-SA-3.0": ("Licensed under CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC0-1.0": ("Legal Code CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3",),
+    "GPL": ("terms of the GNU General Public License as published",),
+    "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2"),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3",
+        "GNU General Public License version 3",
+        "GNU General Public License v3",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+    ),
+    "LGPL": (
+        "terms of the GNU Lesser General Public License as",
+        "terms of the GNU Library General Public License as",
+    ),
+    "LGPL-2.1": ("GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License version 3", "GNU Lesser General Public License v3"),
+    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License"),
+    "MIT-permission": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+    ),
 }
 
 
@@ -68,9 +116,10 @@ def band_minima(shingles: Column) -> Column:
     )
 
 
-def notice_templates(spark: SparkSession, notices: dict[str, str] | None = None) -> DataFrame:
-    """The templates as a table of (license, notice)."""
-    return spark.createDataFrame(sorted((notices or NOTICES).items()), "license string, notice string")
+def notice_templates(spark: SparkSession, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """The templates as a table of (license, notice), with a row for each wording."""
+    rows = [(name, notice) for name, wordings in sorted((notices or NOTICES).items()) for notice in wordings]
+    return spark.createDataFrame(rows, "license string, notice string")
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:

@@ -164,6 +164,21 @@ def test_licenses_are_found_inside_long_texts(spark):
     assert [(r["doc_id"], r["license"], r["contained"]) for r in found] == [(2, "MIT", 1.0)]
 
 
+def test_standard_headers_name_their_license(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    wanted = {
+        "GPL": header.format(""), "LGPL": header.format("Lesser "), "AGPL": header.format("Affero "),
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    rows = spark.createDataFrame([(i, f"{prose(40, 50)} {t} {prose(41, 50)}") for i, t in enumerate(wanted.values())], "doc_id bigint, text string")
+    found = licenses.find_licenses(rows, licenses.notice_templates(spark)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(wanted))
+
+
 def test_lines_with_variable_fields_are_dropped(spark):
     names = ["anna", "boris", "chloe", "dmitri"]
     texts = [f"{prose(20 + i, 9)}\nvisitor number {i} was greeted by {n} at the gate\nshort line" for i, n in enumerate(names)] + [None]
