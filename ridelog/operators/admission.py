@@ -6,32 +6,21 @@ starts (``inverted``), clashes with a stored trip of its user
 (``clash_stored``), or clashes with an earlier *accepted* candidate of its
 user (``clash_accepted``).  Refused candidates block nothing.
 
-Only the last rule depends on order.  It is decided per overlap group of the
-candidates that pass the first three rules: candidates in different groups
-never clash, so a group alone fixes the outcome of its members.  The
-candidates are shuffled by group and sorted by arrival within each partition,
-and a pandas function streams through the partition, keeping each group's
-accepted intervals sorted so that one binary search per candidate finds any
-clash.  Memory holds one group's accepted intervals, never a whole partition
-or user.
+The first three rules are one pass of clash counts.  Only the last depends on
+order; :mod:`.turns` decides it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.intervals import local_micros
 from ..schemas import TRIP_COLUMNS, TRIP_REQUIRED
 from ..session import materialize
 from .constraints import any_null
 from .groups import overlap_groups
-from .interval_join import overlap_pairs, with_overlap
+from .interval_join import overlap_counts
+from .turns import accept_in_turns
 
 REASONS = ("null_field", "inverted", "clash_stored", "clash_accepted")
 
@@ -46,97 +35,39 @@ def valid_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.where(invalid_reason().isNull())
 
 
-def accept_in_arrival_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay overlap groups in arrival order, one partition at a time.
-
-    Rows arrive sorted by (user, group, arrival, row_id), so each group is a
-    contiguous run, possibly split across Arrow batches.  Per group the
-    accepted intervals stay sorted and disjoint, so one binary search finds
-    whether a candidate clashes with any of them.
-    """
-    current = None
-    kept_starts: list[int] = []
-    kept_ends: list[int] = []
-    for pdf in batches:
-        users = pdf["user_id"].to_numpy()
-        groups = pdf["group_no"].to_numpy()
-        starts = pdf["start_us"].to_numpy()
-        ends = pdf["end_us"].to_numpy()
-        accepted = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            key = (users[i], groups[i])
-            if key != current:
-                current = key
-                kept_starts, kept_ends = [], []
-            s, e = int(starts[i]), int(ends[i])
-            j = bisect_right(kept_starts, e) - 1
-            if j >= 0 and kept_ends[j] >= s:
-                continue
-            kept_starts.insert(j + 1, s)
-            kept_ends.insert(j + 1, e)
-            accepted[i] = True
-        yield pd.DataFrame({"row_id": pdf["row_id"].to_numpy(), "accepted": accepted})
+def _checked(candidates: DataFrame, stored: DataFrame, by: str) -> DataFrame:
+    """Each candidate's id, arrival and interval with the ``reason`` that any order of arrival leaves it."""
+    reason = F.coalesce(invalid_reason(), F.when(F.col("__stored") > 0, F.lit("clash_stored")))
+    offers = candidates.select("row_id", "arrived_at", *TRIP_REQUIRED)
+    counted = overlap_counts(offers, stored, by, name="__stored")
+    return counted.select("row_id", "arrived_at", by, "start_ts", "end_ts", reason.alias("reason"))
 
 
-def admit_in_order(
-    candidates: DataFrame,
-    stored: DataFrame,
-    by: str = "user_id",
-    bucket_days: int = 1,
-    admitted: DataFrame | None = None,
-) -> DataFrame:
+def admit_in_order(candidates: DataFrame, stored: DataFrame, by: str = "user_id", admitted: DataFrame | None = None) -> DataFrame:
     """Label every candidate: ``row_id, accepted, reason`` (reason NULL when accepted).
 
     ``admitted`` holds candidates accepted earlier (by an earlier micro-batch);
     a clash with one of them counts as ``clash_accepted``.
     """
-    base = candidates.withColumn("__invalid", invalid_reason())
-    valid = base.where(F.col("__invalid").isNull()).select("row_id", "arrived_at", by, "start_ts", "end_ts")
-    stored_keys = stored.select(by, "start_ts", "end_ts")
-    clash_stored = with_overlap(valid, stored_keys, "row_id", by=by, bucket_days=bucket_days).select("row_id")
-    open_rows = valid.join(clash_stored, "row_id", "left_anti")
-    if admitted is not None:
-        clash_earlier = with_overlap(
-            open_rows, admitted.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days
-        ).select("row_id", F.lit(True).alias("__late"))
-        open_rows = open_rows.join(clash_earlier.select("row_id"), "row_id", "left_anti")
-    # The eligible set is read twice below; materialising it cuts the lineage
-    # and keeps the interval join from running again.
-    eligible = open_rows.transform(materialize)
-    # Of several eligible offers with the same user and interval only the
-    # first to arrive can be accepted: a later copy clashes with it, or with
-    # whatever accepted trip refused it.  Collapsing copies with a partial
-    # aggregate keeps a hot group of resubmissions out of the ordered replay.
-    first = eligible.groupBy(by, "start_ts", "end_ts").agg(F.min(F.struct("arrived_at", "row_id")).alias("__first"))
-    firsts = first.select(
-        "__first.row_id", "__first.arrived_at", by, "start_ts", "end_ts"
-    ).transform(materialize)
-    later_copies = eligible.select("row_id").join(firsts.select("row_id"), "row_id", "left_anti")
-
-    grouped = overlap_groups(firsts, by=by, bucket_days=bucket_days)
-    contested = (
-        grouped.select(by, "group_no", "row_id", "arrived_at", "start_ts", "end_ts")
-        .repartition(by, "group_no")
-        .sortWithinPartitions(by, "group_no", "arrived_at", "row_id")
-        # Whole numbers, because pandas times end in the year 2262.
-        .select(by, "group_no", "row_id", local_micros("start_ts").alias("start_us"), local_micros("end_ts").alias("end_us"))
-        .mapInPandas(accept_in_arrival_order, schema="row_id long, accepted boolean")
-    )
-    refused_late = contested.where(~F.col("accepted")).select("row_id", F.lit(True).alias("__late"))
-    refused_late = refused_late.unionByName(later_copies.select("row_id", F.lit(True).alias("__late")))
+    checked = _checked(candidates, stored, by)
     if admitted is not None:
-        refused_late = refused_late.unionByName(clash_earlier)
-    labelled = (
-        base.select("row_id", "__invalid")
-        .join(clash_stored.select("row_id", F.lit(True).alias("__stored")), "row_id", "left")
-        .join(refused_late, "row_id", "left")
-    )
-    reason = F.coalesce(
-        F.col("__invalid"),
-        F.when(F.col("__stored"), F.lit("clash_stored")),
-        F.when(F.col("__late"), F.lit("clash_accepted")),
+        late = F.when(F.col("__late") > 0, F.lit("clash_accepted"))
+        checked = overlap_counts(checked, admitted, by, name="__late").withColumn("reason", F.coalesce("reason", late)).drop("__late")
+    checked = checked.transform(materialize)
+    # Of several open offers with the same user and interval only the first to
+    # arrive can be accepted: a later copy clashes with it, or with whatever
+    # accepted trip refused it.  A partial aggregate leaves the others out, so
+    # a hot group of resubmissions is never tried one by one.
+    first = (
+        checked.where("reason is null").groupBy(by, "start_ts", "end_ts")
+        .agg(F.min(F.struct("arrived_at", "row_id")).alias("first"))
+        .select(by, "start_ts", "end_ts", "first.*")
+        .transform(materialize)
     )
-    return labelled.select("row_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    accepted = accept_in_turns(first, by=by).withColumn("accepted", F.lit(True))
+    refused = F.when(F.col("accepted").isNull(), F.lit("clash_accepted"))
+    labelled = checked.join(accepted, "row_id", "left").withColumn("reason", F.coalesce("reason", refused))
+    return labelled.select("row_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def accepted_rows(candidates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,13 +75,6 @@ def accepted_rows(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     return candidates.join(labels.where(F.col("accepted")).select("row_id"), "row_id", "left_semi").select(*TRIP_COLUMNS)
 
 
-def guarded_state(stored: DataFrame, candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """The stored table after the guard: stored rows unchanged plus admitted trips, with ``source``."""
-    return stored.select(*TRIP_COLUMNS, F.lit("stored").alias("source")).unionByName(
-        accepted_rows(candidates, labels).withColumn("source", F.lit("admitted"))
-    )
-
-
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
@@ -184,162 +108,38 @@ def refusals_by_user(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id", bucket_days: int = 1) -> DataFrame:
+def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id") -> DataFrame:
     """One multi-row insert of all candidates: row count, invalid rows, rows clashing with
     the stored table, rows clashing with another row of the batch, and whether it is accepted."""
-    base = candidates.withColumn("__invalid", invalid_reason())
-    valid = base.where(F.col("__invalid").isNull()).select("row_id", by, "start_ts", "end_ts")
-    stored_hits = with_overlap(valid, stored.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days)
+    checked = _checked(candidates, stored, by).transform(materialize)
     # A row clashes with another row of the batch exactly when its overlap
-    # group holds two or more rows, so group sizes count the clashing rows
-    # without enumerating pairs, which a hot user-day would make quadratic.
-    group_sizes = overlap_groups(valid, by=by, bucket_days=bucket_days).groupBy(by, "group_no").agg(
-        F.count(F.lit(1)).alias("__size")
-    )
-    batch_hits = group_sizes.where(F.col("__size") >= 2).select(F.col("__size").alias("__rows"))
-    one = F.lit(1).alias("__one")
-    counts = [
-        base.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.sum(F.when(F.col("__invalid").isNotNull(), 1).otherwise(0)).alias("invalid_rows"),
-        ).select("*", one),
-        stored_hits.agg(F.count(F.lit(1)).alias("stored_clash_rows")).select("*", one),
-        batch_hits.agg(F.sum("__rows").alias("batch_clash_rows")).select("*", one),
-    ]
-    out = counts[0].join(counts[1], "__one").join(counts[2], "__one")
-    cols = ["row_count", "invalid_rows", "stored_clash_rows", "batch_clash_rows"]
-    out = out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-    return out.withColumn(
-        "accepted", (F.col("invalid_rows") + F.col("stored_clash_rows") + F.col("batch_clash_rows")) == 0
-    )
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``node, component`` for every node of an undirected edge list; the component is its least node.
-
-    Min-label propagation: each round every node takes the least label among
-    itself and its neighbours, until no label changes.  Rounds grow with the
-    graph's diameter, not its size; each round's labels are checkpointed so
-    the lineage stays short.
-    """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
+    # group holds two or more rows, so no pairs are needed.
+    valid = checked.where("reason is null or reason = 'clash_stored'")
+    sizes = overlap_groups(valid, by=by).groupBy(by, "group_no").agg(F.count(F.lit(1)).alias("size"))
+    rows = checked.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("reason").isin("null_field", "inverted")).alias("invalid_rows"),
+        F.count_if(F.col("reason") == "clash_stored").alias("stored_clash_rows"),
     )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
-        F.col("a").alias("node"), "label"
-    ).transform(materialize)
-    while True:
-        offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
-        updated = (
-            offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).transform(materialize)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        if changed.isEmpty():
-            return updated.withColumnRenamed("label", "component")
-        labels = updated
+    inside = sizes.where("size > 1").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("batch_clash_rows"))
+    clean = F.col("invalid_rows") + F.col("stored_clash_rows") + F.col("batch_clash_rows") == 0
+    return rows.withColumn("batch_clash_rows", inside.scalar()).withColumn("accepted", clean)
 
 
-def _decide_batches(edge_batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within each component, accept a batch unless an earlier neighbour batch was accepted.
-
-    Edges arrive sorted by (component, later batch, earlier batch).  A batch
-    that is never the later end of an edge has no earlier neighbour and is
-    accepted; every other batch is decided once all of its edges to earlier
-    batches, which are already decided, have been seen.
-    """
-    current = None
-    verdict: dict = {}
-    pending = None
-    pending_ok = True
-    out_nodes: list = []
-    out_ok: list = []
-
-    def settle():
-        if pending is not None:
-            verdict[pending] = pending_ok
-            out_nodes.append(pending)
-            out_ok.append(pending_ok)
-
-    for pdf in edge_batches:
-        comps = pdf["component"].to_numpy()
-        earlier = pdf["src"].to_numpy()
-        later = pdf["dst"].to_numpy()
-        for i in range(len(pdf)):
-            if comps[i] != current or later[i] != pending:
-                settle()
-                if comps[i] != current:
-                    current = comps[i]
-                    verdict = {}
-                pending, pending_ok = later[i], True
-            e = earlier[i]
-            if e not in verdict:
-                verdict[e] = True
-                out_nodes.append(e)
-                out_ok.append(True)
-            if verdict[e]:
-                pending_ok = False
-        yield pd.DataFrame({"node": out_nodes, "accepted": out_ok})
-        out_nodes, out_ok = [], []
-    settle()
-    yield pd.DataFrame({"node": out_nodes, "accepted": out_ok})
-
-
-def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id", bucket_days: int = 1) -> DataFrame:
+def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id") -> DataFrame:
     """Apply the candidates as the multi-row inserts they arrived in (one per ``arrived_at``).
 
     A batch is refused whole if a row is invalid, clashes with a stored trip,
     clashes with another row of the batch, or clashes with a row of an earlier
     accepted batch.  Output: ``arrived_at, row_count, accepted``.
     """
-    base = candidates.withColumn("__invalid", invalid_reason())
-    batches = base.groupBy("arrived_at").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.when(F.col("__invalid").isNotNull(), 1).otherwise(0)).alias("__n_invalid"),
-    )
-    valid = base.where(F.col("__invalid").isNull()).select("row_id", "arrived_at", by, "start_ts", "end_ts")
-    stored_hit = (
-        with_overlap(valid, stored.select(by, "start_ts", "end_ts"), "row_id", by=by, bucket_days=bucket_days)
-        .select("arrived_at")
-        .distinct()
-    )
-    pairs = (
-        overlap_pairs(valid, valid, by, bucket_days=bucket_days, left_prefix="a_", right_prefix="b_")
-        .where(F.col("a_row_id") < F.col("b_row_id"))
-        .select(F.col("a_arrived_at").alias("x"), F.col("b_arrived_at").alias("y"))
-        .transform(materialize)
-    )
-    inner_hit = pairs.where(F.col("x") == F.col("y")).select(F.col("x").alias("arrived_at")).distinct()
-    eligible = (
-        batches.where(F.col("__n_invalid") == 0)
-        .join(stored_hit, "arrived_at", "left_anti")
-        .join(inner_hit, "arrived_at", "left_anti")
-        .select("arrived_at")
-    )
-    edges = (
-        pairs.where(F.col("x") != F.col("y"))
-        .select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"))
-        .distinct()
-        .join(eligible.withColumnRenamed("arrived_at", "src"), "src", "left_semi")
-        .join(eligible.withColumnRenamed("arrived_at", "dst"), "dst", "left_semi")
-        .transform(materialize)
-    )
-    components = connected_components(edges)
-    ordered = (
-        edges.join(components.withColumnRenamed("node", "dst"), "dst")
-        .repartition("component")
-        .sortWithinPartitions("component", "dst", "src")
-        .select("component", local_micros("src").alias("src"), local_micros("dst").alias("dst"))
-    )
-    verdicts = ordered.mapInPandas(_decide_batches, schema="node bigint, accepted boolean")
-    refused_late = verdicts.where(~F.col("accepted")).select("node")
-    accepted_batches = eligible.join(refused_late, local_micros("arrived_at") == F.col("node"), "left_anti").select(
-        "arrived_at", F.lit(True).alias("__ok")
-    )
-    return batches.join(accepted_batches, "arrived_at", "left").select(
-        "arrived_at", F.col("row_count").cast("bigint"), F.coalesce(F.col("__ok"), F.lit(False)).alias("accepted")
-    )
-
-
-def clashing_rows(rows: DataFrame, stored: DataFrame, row_id: str, by: str = "user_id", bucket_days: int = 1) -> DataFrame:
-    """The rows that clash with at least one stored trip of their user."""
-    return with_overlap(rows, stored.select(by, "start_ts", "end_ts"), row_id, by=by, bucket_days=bucket_days)
+    checked = _checked(candidates, stored, by).transform(materialize)
+    # Rows that clash within their batch share an overlap group of that batch.
+    groups = overlap_groups(checked.where("reason is null").withColumn("__of", F.struct(by, "arrived_at")), by="__of")
+    inside = groups.groupBy("__of", "group_no").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    refused = checked.where("reason is not null").select("arrived_at").unionByName(inside.select("__of.arrived_at"))
+    open_rows = checked.join(refused.distinct(), "arrived_at", "left_anti").drop("reason").transform(materialize)
+    accepted = open_rows.join(accept_in_turns(open_rows, ("arrived_at",), by), "row_id", "left_semi")
+    batches = checked.groupBy("arrived_at").agg(F.count(F.lit(1)).alias("row_count"))
+    marked = batches.join(accepted.select("arrived_at", F.lit(True).alias("accepted")).distinct(), "arrived_at", "left")
+    return marked.select("arrived_at", "row_count", F.coalesce("accepted", F.lit(False)).alias("accepted"))

@@ -9,6 +9,7 @@ cannot prune it even when the caller reads only some columns.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +96,8 @@ def _abort_on_invalid(kept: DataFrame) -> DataFrame:
     return kept.where(F.when(kept_condition() & bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def type_trips(kept: DataFrame) -> DataFrame:
-    """Project kept raw rows to typed trips; station names and sign-up date are dropped."""
+def type_trips(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project kept raw rows to typed trips, plus the columns in ``keep``; station names and sign-up date are dropped."""
     return kept.select(
         F.col("period"),
         try_parse_id("user_id").alias("user_id"),
@@ -104,17 +105,19 @@ def type_trips(kept: DataFrame) -> DataFrame:
         try_parse_id("origin_id").alias("origin_id"),
         try_parse_id("dest_id").alias("dest_id"),
         duration_seconds(normalize_duration("duration")).alias("duration_s"),
+        *keep,
     )
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop incomplete or misshapen rows, type the rest, and fail on invalid kept rows.
 
-    Output: ``period, user_id, start_ts, origin_id, dest_id, duration_s``; one
-    row per kept input row, repeats included.  Map-only: no shuffle.
+    Output: ``period, user_id, start_ts, origin_id, dest_id, duration_s`` and the
+    columns in ``keep``; one row per kept input row, repeats included.  Map-only:
+    no shuffle.
     """
     kept = raw.where(kept_condition())
-    return type_trips(_abort_on_invalid(kept))
+    return type_trips(_abort_on_invalid(kept), keep)
 
 
 def dropped_rows(raw: DataFrame) -> DataFrame:

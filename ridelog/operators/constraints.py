@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import KEY, TRIP_REQUIRED
 from .dedupe import duplicate_keys
-from .interval_join import overlap_pairs
+from .interval_join import intervals, overlap_counts
 
 
 class ConstraintViolation(ValueError):
@@ -45,13 +45,11 @@ def key_violations(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 
 def overlap_violations(df: DataFrame, by: str = "user_id", start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Rows that clash with another row of the same user that has a different start."""
-    base = df.where(~any_null([by, start, end]))
-    keyed = base.select(by, start, end).distinct()
-    pairs = overlap_pairs(keyed, keyed, by, start, end, left_prefix="a_", right_prefix="b_").where(
-        F.col(f"a_{start}") != F.col(f"b_{start}")
-    )
-    hit = pairs.select(F.col(f"a_{by}").alias(by), F.col(f"a_{start}").alias(start), F.col(f"a_{end}").alias(end)).distinct()
-    return base.join(hit, [by, start, end], "left_semi")
+    spans = intervals(df, by, start, end).select(by, start, end).distinct()
+    # Spans with one start always clash with each other, so only a further clash counts.
+    same_start = spans.groupBy(by, start).agg(F.count(F.lit(1)).alias("__same"))
+    clashing = overlap_counts(spans, spans, by, start, end, "__all").join(same_start, [by, start]).where("__all > __same")
+    return df.join(clashing, [by, start, end], "left_semi")
 
 
 def audit(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Jobs over the stored trip table and the trips offered to it, as ``(spark, tables_dir)`` functions.
 
 ``recorded_trips`` is the stored table being guarded and ``trip_candidates``
-the trips offered for insertion.  Jobs that append write only the new rows,
-as a part of a table under the session's work folder, and never touch the
-stored rows.  The ``*_SQL`` constants state the same results in DuckDB SQL.
+the trips offered for insertion.  Jobs that append open the stored table under
+the session's work folder and add only the new rows to it; the stored rows are
+neither copied nor changed.  The ``*_SQL`` constants state the same results in
+DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ..operators import admission, constraints, interval_join
 from ..operators.chains import merge_chains
-from ..schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from ..schemas import TRIP_COLUMNS
 from ..session import fresh_path, materialize
-from ..sources.readers import read_candidates, read_recorded_trips
+from ..sources.readers import read_candidates, read_recorded_trips, read_trip_log
 from ..sources.tables import append_part, read_table
 from .log_jobs import MIGRATION_STAGES_SQL
+from .migration import migrate
+from .trip_store import insert_clean_trips, insert_trips, open_store, stored_trips
 
 _VALID_CTE = """valid AS (
   SELECT * FROM trip_candidates
@@ -155,15 +158,13 @@ def candidate_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each valid offered trip, how many stored trips it clashes with."""
     valid = _valid(spark, tables_dir).select("row_id", "user_id", "start_ts", "end_ts")
-    counts = interval_join.overlap_counts(valid, read_recorded_trips(spark, tables_dir), "row_id")
+    counts = interval_join.overlap_counts(valid, read_recorded_trips(spark, tables_dir))
     return counts.select("row_id", "clashes")
 
 
 def clash_free_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid offered trips that clash with no stored trip (interval anti join)."""
-    return interval_join.without_overlap(
-        _valid(spark, tables_dir), read_recorded_trips(spark, tables_dir).select("user_id", "start_ts", "end_ts"), "row_id"
-    )
+    return interval_join.without_overlap(_valid(spark, tables_dir), read_recorded_trips(spark, tables_dir))
 
 
 def in_batch_clash_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,63 +200,39 @@ def remerge_recorded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, root)
 
 
-def _labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     candidates = read_candidates(spark, tables_dir)
-    stored = read_recorded_trips(spark, tables_dir)
-    labels = admission.admit_in_order(candidates, stored).transform(materialize)
-    return candidates, stored, labels
-
-
-STORED_PART = "stored"
-
-
-def stored_table(spark: SparkSession, tables_dir: str) -> str:
-    """A table under the work folder that starts with the stored trips; accepted inserts become further parts of it."""
-    root = fresh_path(spark, "trip_table")
-    append_part(read_recorded_trips(spark, tables_dir).select(*TRIP_COLUMNS), root, STORED_PART)
-    return root
-
-
-def insert_trips(spark: SparkSession, root: str, candidates: DataFrame, part: str) -> DataFrame:
-    """Offers trips to the table at ``root`` in arrival order, adds the accepted ones to it, and returns the labels.
-
-    Everything committed to the table by then is checked, so a later insert
-    clashes with the trips that an earlier one added.
-    """
-    labels = admission.admit_in_order(candidates, read_table(spark, root, schema=TRIP_SCHEMA, exclude=(part,)))
-    labels = labels.transform(materialize)
-    append_part(admission.accepted_rows(candidates, labels), root, part)
-    return labels
+    return candidates, admission.admit_in_order(candidates, read_recorded_trips(spark, tables_dir))
 
 
 def admit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each offered trip labelled accepted or refused, in arrival order; accepted ones are appended."""
-    candidates, _, labels = _labels(spark, tables_dir)
-    append_part(admission.accepted_rows(candidates, labels), stored_table(spark, tables_dir), "admitted")
-    return labels
+    """Each offered trip labelled accepted or refused, in arrival order; accepted ones join the stored table."""
+    return insert_trips(spark, open_store(spark, tables_dir), read_candidates(spark, tables_dir), "admitted")
 
 
 def admission_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: offered, accepted and refused per reason."""
-    candidates, _, labels = _labels(spark, tables_dir)
-    return admission.summary_by_day(candidates, labels)
+    return admission.summary_by_day(*_labels(spark, tables_dir))
 
 
 def guard_rejects_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user with refused offers: offered, accepted, refused, and refused per reason."""
-    candidates, _, labels = _labels(spark, tables_dir)
-    return admission.refusals_by_user(candidates, labels)
+    return admission.refusals_by_user(*_labels(spark, tables_dir))
 
 
 def guarded_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table after the guard, with admitted trips appended as a new part."""
-    candidates, stored, labels = _labels(spark, tables_dir)
-    root = stored_table(spark, tables_dir)
-    append_part(admission.accepted_rows(candidates, labels), root, "admitted")
-    admitted = read_table(spark, root, schema=TRIP_SCHEMA, exclude=(STORED_PART,))
-    return stored.select(*TRIP_COLUMNS, F.lit("stored").alias("source")).unionByName(
-        admitted.withColumn("source", F.lit("admitted"))
-    )
+    """The stored table after every offered trip has passed the guard, each trip with its source."""
+    root = open_store(spark, tables_dir)
+    insert_trips(spark, root, read_candidates(spark, tables_dir), "admitted")
+    return stored_trips(spark, root)
+
+
+def update_trip_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after two runs: the newly migrated log, then the offered trips, each guarded against all before it."""
+    root = open_store(spark, tables_dir)
+    insert_clean_trips(spark, root, migrate(read_trip_log(spark, tables_dir)), "migrated")
+    insert_trips(spark, root, read_candidates(spark, tables_dir), "admitted")
+    return stored_trips(spark, root)
 
 
 def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,36 +240,28 @@ def append_candidates_checked(spark: SparkSession, tables_dir: str) -> DataFrame
     candidates = read_candidates(spark, tables_dir)
     check = admission.batch_check(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
     if check.first()["accepted"]:
-        append_part(candidates.select(*TRIP_COLUMNS), stored_table(spark, tables_dir), "batch")
+        append_part(candidates.select(*TRIP_COLUMNS), open_store(spark, tables_dir), "batch")
     return check
 
 
 def append_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each arrival batch accepted or refused whole, in arrival order; accepted rows are appended."""
+    """Each arrival batch accepted or refused whole, in arrival order; accepted rows join the stored table."""
     candidates = read_candidates(spark, tables_dir)
     verdicts = admission.apply_batches(candidates, read_recorded_trips(spark, tables_dir)).transform(materialize)
-    accepted = candidates.join(verdicts.where(F.col("accepted")).select("arrived_at"), "arrived_at", "left_semi")
-    append_part(accepted.select(*TRIP_COLUMNS), stored_table(spark, tables_dir), "batches")
+    accepted = candidates.join(verdicts.where("accepted"), "arrived_at", "left_semi")
+    append_part(accepted.select(*TRIP_COLUMNS), open_store(spark, tables_dir), "batches")
     return verdicts
 
 
 def append_migrated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the raw log and append it to the stored table as one insert, refused whole on any clash."""
-    from ..sources.readers import read_trip_log
-    from .migration import migrate
-
     migrated = migrate(read_trip_log(spark, tables_dir)).transform(materialize)
     constraints.assert_valid(migrated)
-    keyed = migrated.withColumn("__row", F.monotonically_increasing_id())
-    clashing = admission.clashing_rows(keyed, read_recorded_trips(spark, tables_dir), "__row")
-    counts = migrated.agg(F.count(F.lit(1)).alias("migrated_rows")).select("*", F.lit(1).alias("__one")).join(
-        clashing.agg(F.count(F.lit(1)).alias("clashing_rows")).select("*", F.lit(1).alias("__one")), "__one"
-    )
-    result = counts.select(
-        F.col("migrated_rows").cast("bigint"),
-        F.col("clashing_rows").cast("bigint"),
-        (F.col("clashing_rows") == 0).alias("appended"),
+    counted = interval_join.overlap_counts(migrated, read_recorded_trips(spark, tables_dir))
+    clashing = F.count_if(F.col("clashes") > 0)
+    result = counted.agg(
+        F.count(F.lit(1)).alias("migrated_rows"), clashing.alias("clashing_rows"), (clashing == 0).alias("appended")
     ).transform(materialize)
     if result.first()["appended"]:
-        append_part(migrated, stored_table(spark, tables_dir), "migration")
+        append_part(migrated, open_store(spark, tables_dir), "migration")
     return result

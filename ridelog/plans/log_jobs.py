@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import chains, cleaning, dedupe
+from ..operators import chains, cleaning, dedupe, timelines, tracing
 from ..session import fresh_path
 from ..sources.readers import read_trip_log
 from ..sources.tables import append_part, read_table
@@ -239,6 +239,59 @@ SELECT chain_trips, count(*) AS merged_trips
 FROM (SELECT count(*) AS chain_trips FROM labeled GROUP BY user_id, chain_no) GROUP BY chain_trips
 """
 
+TRACE_TRIP_ROWS_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS id FROM trip_log),
+typed AS (SELECT id, {_REASON_SQL} AS reason,
+                 CASE WHEN {_KEPT_SQL} THEN CAST(user_id AS INTEGER) END AS u,
+                 CASE WHEN {_KEPT_SQL} THEN CAST({_start_sql('start_ts')} AS TIMESTAMP) END AS s,
+                 CASE WHEN {_KEPT_SQL} THEN {_secs_sql(_NORM)} END AS d, period AS p, origin_id AS o, dest_id AS t
+          FROM numbered),
+kept AS (SELECT * FROM typed WHERE reason IS NULL
+         QUALIFY row_number() OVER (PARTITION BY u, s ORDER BY d, p NULLS FIRST, CAST(o AS INT), CAST(t AS INT), id)
+                 = least(count(*) OVER (PARTITION BY u, s), 2)),
+chained AS (SELECT *, sum(brk) OVER (PARTITION BY u ORDER BY s) AS chain_no
+            FROM (SELECT *, CASE WHEN s <= lag(s + to_seconds(d)) OVER (PARTITION BY u ORDER BY s) THEN 0 ELSE 1 END AS brk
+                  FROM kept)),
+trips AS (SELECT id AS kept_id, u, s, min(s) OVER (PARTITION BY u, chain_no) AS trip_start FROM chained)
+SELECT n.* EXCLUDE (id),
+       CASE WHEN y.reason IS NOT NULL THEN y.reason WHEN y.id <> r.kept_id THEN 'duplicate'
+            WHEN r.trip_start = r.s THEN 'first' ELSE 'joined' END AS outcome,
+       r.u AS trip_user_id, r.trip_start AS trip_start_ts
+FROM numbered n JOIN typed y USING (id) LEFT JOIN trips r ON y.reason IS NULL AND r.u = y.u AND r.s = y.s
+"""
+
+PEAK_RIDES_BY_DAY_SQL = f"""
+WITH {MIGRATION_STAGES_SQL},
+steps AS (SELECT start_ts AS t, 1 AS up, 0 AS down FROM merged
+          UNION ALL SELECT end_ts, 0, 1 FROM merged
+          UNION ALL SELECT DISTINCT CAST(CAST(start_ts AS DATE) AS TIMESTAMP), 0, 0 FROM merged),
+instants AS (SELECT t, sum(up) AS up, sum(down) AS down FROM steps GROUP BY t),
+under_way AS (SELECT t, sum(up) OVER (ORDER BY t) - sum(down) OVER (ORDER BY t) + down AS n FROM instants)
+SELECT CAST(t AS DATE) AS trip_date, CAST(max(n) AS BIGINT) AS peak_trips, arg_min(t, (-n, t)) AS peak_at
+FROM under_way WHERE CAST(t AS DATE) IN (SELECT CAST(start_ts AS DATE) FROM merged) GROUP BY CAST(t AS DATE)
+"""
+
+STATION_IDLE_GAPS_SQL = f"""
+WITH {MIGRATION_STAGES_SQL},
+instants AS (SELECT station_id, t, bool_or(arrives) AS arrives, bool_or(NOT arrives) AS leaves
+             FROM (SELECT origin_id AS station_id, start_ts AS t, false AS arrives FROM merged
+                   UNION ALL SELECT dest_id, end_ts, true FROM merged) GROUP BY station_id, t),
+gaps AS (SELECT station_id, lag(t) OVER w AS idle_from, t AS idle_until, lag(arrives) OVER w AND leaves AS idle
+         FROM instants WINDOW w AS (PARTITION BY station_id ORDER BY t)),
+lengths AS (SELECT station_id, idle_from, idle_until, date_diff('second', idle_from, idle_until) AS idle_seconds
+            FROM gaps WHERE idle)
+SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY idle_seconds DESC, idle_from) AS idle_rank FROM lengths
+"""
+
+STATION_NAMES_SQL = """
+WITH mentions AS (SELECT origin_id AS id, origin_name AS name FROM trip_log UNION ALL SELECT dest_id, dest_name FROM trip_log),
+named AS (SELECT CAST(CAST(id AS HUGEINT) AS INTEGER) AS station_id, upper(trim(name, ' ')) AS name
+          FROM mentions WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL AND trim(name, ' ') <> ''),
+counts AS (SELECT station_id, name, count(*) AS n FROM named GROUP BY station_id, name)
+SELECT station_id, first(name ORDER BY n DESC, name) AS station_name, count(*) AS name_count, CAST(sum(n) AS BIGINT) AS mentions
+FROM counts GROUP BY station_id
+"""
+
 
 # -- Jobs ----------------------------------------------------------------------
 
@@ -390,3 +443,23 @@ def station_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chain_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many merged trips were built from one, two, three or more resolved trips."""
     return chains.chain_size_histogram(migration.labeled_chains(read_trip_log(spark, tables_dir)))
+
+
+def trace_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with what became of it: dropped and why, passed over as a duplicate, or part of which merged trip."""
+    return tracing.trace_rows(read_trip_log(spark, tables_dir))
+
+
+def peak_rides_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the most merged trips under way at once and when that was first reached, to size the fleet."""
+    return timelines.peak_trips_by_day(migration.migrate(read_trip_log(spark, tables_dir)))
+
+
+def station_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: the stretches between an arrival and the next departure, ranked from the longest."""
+    return timelines.idle_gaps(migration.migrate(read_trip_log(spark, tables_dir)))
+
+
+def station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name that each station number mostly goes by, since the migrated table keeps only numbers."""
+    return reports.station_names(read_trip_log(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.intervals import seconds_between
+from ..functions.text import try_parse_id
 
 
 def merged_trips_per_period(merged: DataFrame) -> DataFrame:
@@ -69,3 +70,27 @@ def station_balance_by_day(merged: DataFrame) -> DataFrame:
     return ends.groupBy("station_id", "trip_date").agg(
         departures.alias("departures"), arrivals.alias("arrivals"), (departures - arrivals).alias("net_outflow")
     )
+
+
+def station_names(raw: DataFrame) -> DataFrame:
+    """Per station number: its most frequent name, how many names it goes by, and how often it is named.
+
+    Names are compared in upper case without outer spaces; of equally frequent
+    ones the first by code point is taken.  Mentions without a 32-bit station
+    number in plain digits, or without a name, do not count.  Names are counted
+    per station first, so a busy station comes down to one row for each of its
+    names before they are compared.
+    """
+    mentions = F.array(
+        F.struct(F.col("origin_id").alias("id"), F.col("origin_name").alias("name")),
+        F.struct(F.col("dest_id").alias("id"), F.col("dest_name").alias("name")),
+    )
+    named = raw.select(F.explode(mentions).alias("m")).where(F.col("m.id").rlike(r"\A[0-9]+\z")).select(
+        try_parse_id("m.id").alias("station_id"), F.upper(F.trim("m.name")).alias("name")
+    )
+    counts = named.where("station_id is not null and name <> ''").groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("station_id").agg(
+        F.min_by("name", F.struct(-F.col("n"), "name")).alias("station_name"),
+        F.count(F.lit(1)).alias("name_count"),
+        F.sum("n").alias("mentions"),
+    )

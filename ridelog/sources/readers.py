@@ -51,10 +51,8 @@ def read_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     """``;``-separated export files bound by position into nine text columns.
 
-    The header line is skipped, a record with the wrong number of fields fails
+    The header record is skipped, a record with the wrong number of fields fails
     the read, an unquoted empty field is NULL and ``""`` is the empty string.
-    Column pruning in the CSV parser must be off for the field count check to
-    see every column (``spark.sql.csv.parser.columnPruning.enabled=false``).
     """
     return spark.read.csv(
         path,
@@ -71,8 +69,12 @@ def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_trip_csv(df: DataFrame, path: str) -> None:
-    """Write raw rows as ``;``-separated text with a header, the export's own format."""
+def write_trip_csv(df: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
+    """Write raw rows as ``;``-separated text with a header, the export's own format.
+
+    :func:`read_trip_csv` gives back every text exactly.  A file is read by one
+    task, as its records can hold line breaks, so files are kept small.
+    """
     (
         df.write.mode("errorifexists")
         .option("sep", ";")
@@ -81,5 +83,8 @@ def write_trip_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", records_per_file)
         .csv(path)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import at, candidates_df, trips_df
 from ridelog.operators import admission, constraints, interval_join
-from ridelog.plans.guard_jobs import insert_trips
+from ridelog.plans.trip_store import insert_trips
 from ridelog.schemas import CANDIDATE_SCHEMA
 from ridelog.sources.tables import append_part, read_table
 
@@ -64,9 +64,9 @@ def test_pairs_counts_and_anti_join(spark):
     cands = candidates_df(spark, [(50, 60), (210, 220), (150, 160), (2000, 4000)])
     pairs = interval_join.overlap_pairs(cands.select("row_id", "user_id", "start_ts", "end_ts"), stored)
     assert sorted(r.l_row_id for r in pairs.collect()) == [1, 2, 4]
-    counts = {r.row_id: r.clashes for r in interval_join.overlap_counts(cands, stored, "row_id").collect()}
+    counts = {r.row_id: r.clashes for r in interval_join.overlap_counts(cands, stored).collect()}
     assert counts == {1: 1, 2: 1, 3: 0, 4: 1}
-    free = interval_join.without_overlap(cands, stored, "row_id").collect()
+    free = interval_join.without_overlap(cands, stored).collect()
     assert [r.row_id for r in free] == [3]
 
 

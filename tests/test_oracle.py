@@ -35,6 +35,10 @@ CASES = [
     (log_jobs, "top_origin_stations"),
     (log_jobs, "daily_merged_usage"),
     (log_jobs, "station_balance_by_day"),
+    (log_jobs, "trace_trip_rows"),
+    (log_jobs, "peak_rides_by_day"),
+    (log_jobs, "station_idle_gaps"),
+    (log_jobs, "station_names"),
     (guard_jobs, "candidate_constraint_report"),
     (guard_jobs, "candidate_overlap_pairs"),
     (guard_jobs, "candidate_overlap_counts"),
@@ -51,7 +55,7 @@ CASES = [
 
 # The tables with nulls, repeated rows and repeated keys, for the core of the migration.
 ODD_CASES = ["clean_trips", "dropped_trip_rows", "resolve_duplicate_keys", "label_trip_chains", "chain_length_histogram",
-             "migrate_trip_log"]
+             "migrate_trip_log", "peak_rides_by_day", "station_idle_gaps", "station_names"]
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +78,10 @@ def test_matches_duckdb_on_odd_tables(spark, name):
 def test_migration_at_larger_scale(spark):
     df = log_jobs.migrate_trip_log(spark, tables_dir("sf0.01"))
     assert_same_rows(df, duck("sf0.01"), log_jobs.MIGRATE_TRIP_LOG_SQL)
+
+
+def test_trace_of_tied_rows(spark):
+    # Any of several tied rows may be the kept one, so only the outcomes of each merged trip are compared.
+    keys = "outcome, trip_user_id, trip_start_ts"
+    df = log_jobs.trace_trip_rows(spark, tables_dir("odd")).groupBy(*keys.split(", ")).count()
+    assert_same_rows(df, duck("odd"), f"SELECT {keys}, count(*) FROM ({log_jobs.TRACE_TRIP_ROWS_SQL}) GROUP BY ALL")
