@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.llm import exact_dedup, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files, toxicity
+from ridelog.llm import (
+    exact_dedup, filter_audit, infilling, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
+    toxicity, wrappers,
+)
 from ridelog.session import fresh_path
 
 END_OF_TEXT = 2
@@ -105,3 +108,21 @@ def varied_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = wrappers.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.select("*", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored from that."""
+    made = infilling.from_infilling(infilling.to_infilling(documents(spark, tables_dir)))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
