@@ -115,7 +115,7 @@ def batch_check(candidates: DataFrame, stored: DataFrame, by: str = "user_id") -
     # A row clashes with another row of the batch exactly when its overlap
     # group holds two or more rows, so no pairs are needed.
     valid = checked.where("reason is null or reason = 'clash_stored'")
-    sizes = overlap_groups(valid, by=by).groupBy(by, "group_no").agg(F.count(F.lit(1)).alias("size"))
+    sizes = overlap_groups(valid, by=by).groupBy(by, "group_start").agg(F.count(F.lit(1)).alias("size"))
     rows = checked.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("reason").isin("null_field", "inverted")).alias("invalid_rows"),
@@ -136,7 +136,7 @@ def apply_batches(candidates: DataFrame, stored: DataFrame, by: str = "user_id")
     checked = _checked(candidates, stored, by).transform(materialize)
     # Rows that clash within their batch share an overlap group of that batch.
     groups = overlap_groups(checked.where("reason is null").withColumn("__of", F.struct(by, "arrived_at")), by="__of")
-    inside = groups.groupBy("__of", "group_no").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    inside = groups.groupBy("__of", "group_start").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     refused = checked.where("reason is not null").select("arrived_at").unionByName(inside.select("__of.arrived_at"))
     open_rows = checked.join(refused.distinct(), "arrived_at", "left_anti").drop("reason").transform(materialize)
     accepted = open_rows.join(accept_in_turns(open_rows, ("arrived_at",), by), "row_id", "left_semi")

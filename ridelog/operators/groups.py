@@ -1,63 +1,44 @@
 """Connected groups of mutually overlapping intervals per user (the interval union).
 
-Two intervals are linked when they clash; a group is a connected set of
-linked intervals.  In start order, a row opens a new group when its start is
-after the furthest end of every earlier row of its user.  Groups are the units
-within which arrival order matters for admission: trips in different groups
-can never block each other.
-
-As with chains, the running maximum is computed inside (user, calendar bucket)
-partitions and carried across buckets through one summary row per bucket, so
-a heavy user is spread over many tasks.
+Two intervals are linked when they clash; a group is a connected set of linked
+intervals.  In start order, a row opens a new group when its start is after the
+furthest end of every earlier row of its user.  Groups are the units within
+which arrival order matters for admission: trips in different groups can never
+block each other.
+
+As with chains, the running maximum is computed inside (user, calendar day)
+partitions and carried across days through one summary row per day, so a heavy
+user is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.intervals import day_bucket
 
-_B = "__bucket"
-
 
-def overlap_groups(
-    df: DataFrame,
-    by: str = "user_id",
-    start: str = "start_ts",
-    end: str = "end_ts",
-    tie_break: Sequence[str] = ("row_id",),
-    label: str = "group_no",
-    bucket_days: int = 1,
-) -> DataFrame:
-    """Add ``label``: the number of the row's overlap group within its user, from 1.
+def overlap_groups(df: DataFrame, by: str = "user_id", start: str = "start_ts", end: str = "end_ts", label: str = "group_start") -> DataFrame:
+    """Add ``label``: the start of the row's overlap group, which tells the groups of a user apart.
 
     Rows need non-NULL ``by``, ``start`` and ``end`` with ``start <= end``; others are dropped.
-    The input should be materialised (checkpointed) when it is expensive, as it is read twice.
     """
-    d = df.withColumn(_B, day_bucket(start, bucket_days)).where(
-        F.col(by).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
-    )
-    order = [F.col(start).asc(), F.col(end).asc(), *[F.col(c).asc() for c in tie_break]]
-    w_in = Window.partitionBy(by, _B).orderBy(*order)
-    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__reach_in", F.max(end).over(before))
-
-    w_b = Window.partitionBy(by).orderBy(_B)
-    reach = d.groupBy(by, _B).agg(F.max(end).alias("__bucket_reach"))
-    reach = reach.withColumn(
-        "__carry", F.max("__bucket_reach").over(w_b.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(by, _B, "__carry")
-    d = d.join(reach.hint("merge"), [by, _B])
-    furthest = F.greatest(F.col("__reach_in"), F.col("__carry"))
-    d = d.withColumn("__opens", F.when(furthest.isNull() | (F.col(start) > furthest), 1).otherwise(0))
-
-    counts = d.groupBy(by, _B).agg(F.sum("__opens").alias("__n"))
-    counts = counts.withColumn(
-        "__before", F.coalesce(F.sum("__n").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(by, _B, "__before")
-    d = d.join(counts.hint("merge"), [by, _B])
-    group_no = F.col("__before") + F.sum("__opens").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
-    return d.withColumn(label, group_no.cast("bigint")).select(*df.columns, label)
+    day = "__day"
+    rows = df.where(F.col(by).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()).withColumn(day, day_bucket(start))
+    rows = rows.where(F.col(day).isNotNull())
+    within = Window.partitionBy(by, day).orderBy(start, end)
+    upto, before = within.rowsBetween(Window.unboundedPreceding, 0), within.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(end).over(before)
+    rows = rows.withColumn("__opener", F.when(reached.isNull() | (F.col(start) > reached), F.col(start)))
+    rows = rows.withColumns({"__reach": F.max(end).over(upto), "__opener": F.max("__opener").over(upto)})
+
+    # The last row is taken whole, so that Spark shuffles the rows once for both branches.
+    last = rows.groupBy(by, day).agg(F.max_by(F.struct(*rows.columns), F.struct("__reach", "__opener", start)).alias("last"))
+    earlier = Window.partitionBy(by).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = last.select(by, day, "last.__opener", F.max("last.__reach").over(earlier).alias("__carried"))
+    # If the last opener of a day lies within an earlier trip, so do all openers before it.
+    opened = F.when(F.col("__carried").isNull() | (F.col("__opener") > F.col("__carried")), F.col("__opener"))
+    days = days.select(by, day, "__carried", F.max(opened).over(earlier).alias("__open"))
+    here = F.when(F.col("__carried").isNull() | (F.col("__opener") > F.col("__carried")), F.col("__opener"))
+    return rows.join(days, [by, day]).select(*df.columns, F.coalesce(here, "__open").alias(label))

@@ -79,7 +79,7 @@ def try_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _with_components(offers: DataFrame, unit: Sequence[str], by: str) -> DataFrame:
     """``offers`` with ``component``: offers of different components never affect each other."""
-    grouped = overlap_groups(offers, by=by).withColumn("component", F.xxhash64(by, "group_no")).drop("group_no")
+    grouped = overlap_groups(offers, by=by).withColumn("component", F.xxhash64(by, "group_start")).drop("group_start")
     if "row_id" in unit:
         return grouped
     # Offers of one unit share a fate, which ties their groups together.
