@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_LENGTH = 300
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000  # of each language
 SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
 # Texts in a learned language score about 0.5 or more, most others and random letters under 0.4.
@@ -101,14 +101,15 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_profiles(labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> LanguageProfiles:
-    """Profiles from rows of (doc_id, text, lang), at most about ``most_documents`` of them, spread by a hash of the id.
+    """Profiles from rows of (doc_id, text, lang), at most about ``most_documents`` of each language, spread by a hash of the id.
 
-    Rows without a language or a text teach nothing.
+    A language with fewer documents is learned from all of them, however large
+    the others are.  Rows without a language or a text teach nothing.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = most_documents / max(1, rows.select("lang").count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    taken = F.ceil(F.lit(1_000_000 * most_documents) / F.col("n"))
+    shares = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("n")).select("lang", taken.alias("taken")))  # a row a language
+    rows = rows.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("taken"))
     counted = rows.select("lang", "text").mapInArrow(_count_task, "lang string, gram bigint, n bigint")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (
@@ -125,7 +126,12 @@ def learn_profiles(labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS
 
 
 def language_of(profiles: LanguageProfiles, text: Column) -> Column:
-    """A struct column of ``lang_pred`` and ``score`` for whole texts."""
+    """A struct column of ``lang_pred`` and ``score`` for whole texts, of any length.
+
+    A null text, one without a letter, and every text when no language was
+    learned are ``und`` with score 0.  Of equally close languages the first by
+    name is taken.
+    """
 
     @F.pandas_udf("lang_pred string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
