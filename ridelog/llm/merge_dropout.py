@@ -26,7 +26,7 @@ BLANK = "▁"
 # A blank sign that a text itself holds: no piece contains it, so it is spelled in bytes.
 WRITTEN_BLANK = "\0" + BLANK
 LONG_CHUNK = 64  # bytes; longer chunks seldom repeat, so none of their segmentations is remembered
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 200_000  # some 60 MB
 
 
 def _gaps(keys: np.ndarray, draw: int | np.ndarray, dropout: float) -> np.ndarray:
@@ -178,6 +178,7 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
                 ids, offsets = model.encode(part.column(1), keys, dropout, seed)
                 raw = binary_slices(ids.view(np.uint8), 4 * offsets).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), raw], ["doc_id", "text", "ids"])
+        model.known.clear()  # the worker may serve other work next
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(task, "doc_id bigint, text string, ids binary")
