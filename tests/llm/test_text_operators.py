@@ -32,7 +32,7 @@ def prose(seed: int, words: int) -> str:
 # Nulls, blanks, one word, other white space, repeated texts, near copies and a long text.
 TEXTS = [
     None, "", "  \n", "word", "Word", "tab\tand\x0bfeed   gap", prose(1, 60), prose(1, 60), prose(1, 60) + " one more",
-    prose(2, 9000), prose(2, 9000).upper(), prose(3, 4), "a<|endoftext|>b", "under▁score \U0001F600 end ",
+    prose(2, 9000), prose(2, 9000).upper(), prose(3, 4), "a<|endoftext|>b", "x<|startoftext|>y <|ENDOFTEXT|>", "under▁score \U0001F600 end ",
 ]
 
 
@@ -49,7 +49,6 @@ def empty(spark):
 
 def ids_of(name: str, text: str | None) -> list[int]:
     library = Tokenizer.from_file(jobs.tokenizer(name))
-    library.encode_special_tokens = True
     return [*library.encode(text or "", add_special_tokens=False).ids, END]
 
 
@@ -184,7 +183,28 @@ def test_lines_with_variable_fields_are_dropped(spark):
     texts = [f"{prose(20 + i, 9)}\nvisitor number {i} was greeted by {n} at the gate\nshort line" for i, n in enumerate(names)] + [None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r["doc_id"]: (r["text"], r["dropped"]) for r in line_dedup.drop_recurring_lines(rows).collect()}
-    assert found == {**{i: (prose(20 + i, 9), 2) for i in range(4)}, 4: ("", 0)}
+    # the first document keeps what recurs
+    assert found == {0: (texts[0], 0), **{i: (prose(20 + i, 9), 2) for i in range(1, 4)}, 4: ("", 0)}
+
+
+def test_dated_boilerplate_is_dropped_and_copies_survive_once(spark):
+    dated = [f"Posted on March {i}, 20{10 + i} at 1{i}:10 by the editor" for i in range(5)]
+    texts = [f"{line}\n{prose(50 + i, 8)}" for i, line in enumerate(dated)] + ["a short text\nof two lines"] * 4
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(rows).collect()}
+    assert found == {0: texts[0], **{i: prose(50 + i, 8) for i in range(1, 5)}, 5: texts[5], 6: "", 7: "", 8: ""}
+
+
+def test_lines_recur_as_in_a_plain_count(spark):
+    rng = np.random.default_rng(8)
+    lines = ["Yes.", "}", "see you", "4 5 6", "All rights reserved.", *[prose(70 + i, 3) for i in range(25)]]
+    texts = ["\n".join(lines[j] for j in rng.integers(0, len(lines), 4)) for _ in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    holders = {line: [i for i, t in enumerate(texts) if line in t.split("\n")] for line in lines}
+    by_hand = {
+        i: "\n".join(x for x in t.split("\n") if len(holders[x]) < 6 or holders[x][0] == i) for i, t in enumerate(texts)
+    }
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(rows, 6).collect()} == by_hand
 
 
 def test_equal_lines_of_any_kind_are_dropped(spark):
@@ -192,7 +212,7 @@ def test_equal_lines_of_any_kind_are_dropped(spark):
     texts = ["\n".join([f"own {n}", "", *same, f"page {i}"]) for i, n in enumerate(["anna", "boris", "chloe"])]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r["doc_id"]: (r["text"], r["dropped"]) for r in line_dedup.drop_recurring_lines(rows).collect()}
-    assert found == {i: (f"own {n}\n\npage {i}", 3) for i, n in enumerate(["anna", "boris", "chloe"])}
+    assert found == {0: (texts[0], 0), 1: ("own boris\n\npage 1", 3), 2: ("own chloe\n\npage 2", 3)}
 
 
 def test_the_first_document_keeps_a_long_line_that_two_share(spark):
@@ -248,6 +268,18 @@ def test_only_texts_in_learned_languages_are_kept(spark):
     assert kept.count() >= 0.999 * known.count()
 
 
+def test_a_rare_language_is_learned_in_a_large_table(spark):
+    common, rare = "the river and the stone were quiet", "река и камень были тихими в долине"
+    rows = [(i, f"{common} {WORDS[i % 16]}", "en") for i in range(900)] + [(1000 + i, rare, "ru") for i in range(3)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most_documents=50)
+    assert profiles.languages == ("en", "ru") and profiles.nearest(rare)[0] == "ru"
+
+
+def test_all_documents_stay_when_no_language_is_labelled(spark, docs):
+    unlabelled = docs.selectExpr("*", "cast(null as string) as lang")
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == docs.count()
+
+
 def test_isolated_vectors_among_copies_have_neighbours(spark):
     rng = np.random.default_rng(8)
     vectors = np.concatenate([np.repeat(rng.normal(size=(30, 32)), 60, axis=0), rng.normal(size=(4, 32))])
