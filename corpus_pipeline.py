@@ -15,8 +15,13 @@ from ridelog.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in none of the learned languages: other languages, random letters, and texts without a letter."""
+    """Drops documents in none of the learned languages: other languages, random letters, and texts without a letter.
+
+    Without a labelled document there is nothing to tell languages by, and all stay.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
     return docs.where(language.language_of(profiles, F.col("text"))["score"] >= language.LEAST_SCORE)
 
 
@@ -51,7 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in order, from the ``documents`` table to packed sequences."""
+    """All stages in order, from the ``documents`` table to packed sequences.
+
+    A null or empty text is in no known language, so it leaves at the first stage
+    if any language is known, and counts as an empty text otherwise.  Of rows that
+    repeat a text one stays.  An empty table gives no sequences.  Columns besides
+    doc_id, text and lang are carried along and never read.
+    """
     docs = jobs.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
