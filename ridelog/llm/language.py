@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,8 +132,10 @@ def language_of(profiles: LanguageProfiles, text: Column) -> Column:
     name is taken.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([profiles.nearest(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        found = [profiles.nearest(t.as_py()) for t in texts]  # one text at a time in memory
+        columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     return nearest(text.cast("string"))

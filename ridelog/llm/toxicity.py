@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ SIZES = (3, 4, 5)
 BUCKET_BITS = 22
 THRESHOLD = 0.3
 FIT_ROUNDS = 300
+FIT_SLICE = 500_000
 PENALTY = 1e-4
 PART_BYTES = 60_000  # text whose n-grams are held at once
 
@@ -67,8 +68,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def known(self) -> np.ndarray:
+        return self.weights != 0
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        row, bucket = features_of(texts, self.weights != 0)
+        row, bucket = features_of(texts, self.known)
         total = self.bias + np.bincount(row, self.weights[bucket], len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
@@ -90,22 +95,32 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(with_toxic), pa.array(clean)], ["bucket", "toxic", "clean"])
 
 
-def fit_logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, columns: int):
-    """Weights and bias of penalised logistic regression on sparse rows, by accelerated gradient steps."""
-    weights = momentum = np.zeros(columns + 1)
-    row, column = np.append(row, np.arange(len(label))), np.append(column, np.full(len(label), columns))
-    value = np.append(value, np.ones(len(label)))
+def fit_logistic(row: np.ndarray, column: np.ndarray, values: np.ndarray, label: np.ndarray):
+    """Weights and bias of penalised logistic regression, by accelerated gradient steps.
+
+    Document ``row[i]`` has feature ``column[i]``, whose value is the same in every
+    document.  The entries are read in slices, so that only the two lists of
+    numbers themselves take memory.
+    """
+    slices = [slice(i, i + FIT_SLICE) for i in range(0, len(row), FIT_SLICE)]
+
+    def per_document(weights: np.ndarray) -> np.ndarray:
+        scaled = weights[:-1] * values
+        return weights[-1] + sum((np.bincount(row[s], scaled[column[s]], len(label)) for s in slices), np.zeros(len(label)))
+
+    def per_feature(errors: np.ndarray) -> np.ndarray:
+        sums = sum((np.bincount(column[s], errors[row[s]], len(values)) for s in slices), np.zeros(len(values)))
+        return np.append(values * sums, errors.sum())
+
+    weights = momentum = np.zeros(len(values) + 1)
     # Largest curvature, by power iteration on the squared design matrix.
-    direction = np.ones(columns + 1)
+    direction = np.ones(len(weights))
     for _ in range(20):
-        direction /= np.linalg.norm(direction)
-        direction = np.bincount(column, value * np.bincount(row, value * direction[column], len(label))[row], columns + 1)
+        direction = per_feature(per_document(direction / np.linalg.norm(direction)))
     step = 4 * len(label) / max(np.linalg.norm(direction), 1e-9)
     for k in range(FIT_ROUNDS):
-        score = np.bincount(row, value * momentum[column], len(label))
-        error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - label
-        slope = np.bincount(column, value * error[row], columns + 1) / len(label) + PENALTY * momentum
-        ahead = momentum - step * slope
+        error = 1 / (1 + np.exp(-np.clip(per_document(momentum), -50, 50))) - label
+        ahead = momentum - step * (per_feature(error) / len(label) + PENALTY * momentum)
         momentum, weights = ahead + k / (k + 3) * (ahead - weights), ahead
     return weights[:-1], weights[-1]
 
@@ -163,23 +178,29 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(listed, pa.binary())], ["toxic", "buckets"])
 
     sample = rows.mapInArrow(list_features, "toxic int, buckets binary").toPandas()
-    lengths = sample["buckets"].map(len).to_numpy() // 4
-    bucket = np.frombuffer(b"".join(sample["buckets"]), "<i4")
-    found, bias = fit_logistic(
-        np.repeat(np.arange(len(sample)), lengths), np.searchsorted(slots, bucket), ratios[bucket],
-        sample["toxic"].to_numpy(float), len(slots),
-    )
+    row = np.repeat(np.arange(len(sample)), sample["buckets"].map(len).to_numpy() // 4)
+    bucket, label = np.frombuffer(b"".join(sample.pop("buckets")), "<i4"), sample["toxic"].to_numpy(float)
+    column = np.zeros(1 << BUCKET_BITS, np.int64)
+    column[slots] = np.arange(len(slots))
+    found, bias = fit_logistic(row, column[bucket], ratios[slots], label)
     weights[slots] = found * ratios[slots]
     return ToxicityModel(weights, float(bias + np.log(share_clean / share_toxic)))
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
     """The score of whole texts from 0 to 1; a null text scores like an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        return pd.Series(np.concatenate([np.empty(0), *(shared.value.scores(b.column(0)) for b in small_batches(batch, 0, PART_BYTES))]))
+    # Most weights are zero, so only the others travel.
+    slots = np.flatnonzero(model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast((slots, model.weights[slots], model.bias))
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slots, found, bias = shared.value
+        weights = np.zeros(1 << BUCKET_BITS, np.float32)
+        weights[slots] = found
+        own = ToxicityModel(weights, bias)
+        for texts in batches:
+            batch = pa.RecordBatch.from_arrays([texts], ["text"])
+            yield pa.array(np.concatenate([np.empty(0), *(own.scores(b.column(0)) for b in small_batches(batch, 0, PART_BYTES))]))
 
     return score(F.coalesce(text.cast("string"), F.lit("")))
