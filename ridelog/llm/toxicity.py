@@ -21,6 +21,7 @@ from ridelog.llm.arrow_text import small_batches, text_bytes
 
 TRAINING_DOCUMENTS = 20_000
 FEATURES = 8_000
+SLOT = np.dtype("<u2")  # numbers the features
 SIZES = (3, 4, 5)
 BUCKET_BITS = 22
 THRESHOLD = 0.3
@@ -68,6 +69,13 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def of(cls, buckets, weights, bias: float) -> ToxicityModel:
+        """The model with these weights, and zero for all other buckets."""
+        every = np.zeros(1 << BUCKET_BITS, np.float32)
+        every[np.asarray(buckets, np.int64)] = weights
+        return cls(every, bias)
+
     @cached_property
     def known(self) -> np.ndarray:
         return self.weights != 0
@@ -152,9 +160,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
     )
     classes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = classes.get(1, 0), classes.get(0, 0)
-    weights = np.zeros(1 << BUCKET_BITS)
     if not n_toxic or not n_clean:
-        return ToxicityModel(weights, -np.inf)
+        return ToxicityModel.of([], [], -np.inf)
     rate_toxic, rate_clean = F.col("toxic") / n_toxic, F.col("clean") / n_clean
     both = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     apart = F.abs(rate_toxic - rate_clean) / F.sqrt(both * (1 - both) + 1e-6)
@@ -163,28 +170,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = TRA
         counts.where("toxic + clean >= 2").select("bucket", ratio.alias("ratio"), apart.alias("apart"))
         .orderBy(F.desc("apart"), "bucket").limit(FEATURES).toPandas()
     )
-    ratios = np.zeros(1 << BUCKET_BITS)
-    ratios[best["bucket"]] = best["ratio"]
-    kept, slots = ratios != 0, np.flatnonzero(ratios)
+    best = best[best["ratio"] != 0].sort_values("bucket")
+    slots, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
     if not len(slots):
-        return ToxicityModel(weights, -np.inf)
-    known = docs.sparkSession.sparkContext.broadcast(kept)
+        return ToxicityModel.of([], [], -np.inf)
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.zeros(1 << BUCKET_BITS, bool)
+        kept[slots] = True
         for part in (p for batch in batches for p in small_batches(batch, 1, PART_BYTES)):
-            row, bucket = features_of(part.column(1), known.value)
-            cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
-            listed = [bucket[a:b].astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(listed, pa.binary())], ["toxic", "buckets"])
+            row, bucket = features_of(part.column(1), kept)
+            cuts, place = np.searchsorted(row, np.arange(part.num_rows + 1)), np.searchsorted(slots, bucket).astype(SLOT)
+            listed = [place[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(listed, pa.binary())], ["toxic", "places"])
 
-    sample = rows.mapInArrow(list_features, "toxic int, buckets binary").toPandas()
-    row = np.repeat(np.arange(len(sample)), sample["buckets"].map(len).to_numpy() // 4)
-    bucket, label = np.frombuffer(b"".join(sample.pop("buckets")), "<i4"), sample["toxic"].to_numpy(float)
-    column = np.zeros(1 << BUCKET_BITS, np.int64)
-    column[slots] = np.arange(len(slots))
-    found, bias = fit_logistic(row, column[bucket], ratios[slots], label)
-    weights[slots] = found * ratios[slots]
-    return ToxicityModel(weights, float(bias + np.log(share_clean / share_toxic)))
+    sample = rows.mapInArrow(list_features, "toxic int, places binary").toPandas()
+    label, lengths = sample["toxic"].to_numpy(float), sample["places"].map(len).to_numpy() // SLOT.itemsize
+    column = np.frombuffer(b"".join(sample.pop("places")), SLOT).astype(np.int64)
+    found, bias = fit_logistic(np.repeat(np.arange(len(label)), lengths), column, ratios, label)
+    return ToxicityModel.of(slots, found * ratios, float(bias + np.log(share_clean / share_toxic)))
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
@@ -195,10 +199,7 @@ def toxicity_of(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slots, found, bias = shared.value
-        weights = np.zeros(1 << BUCKET_BITS, np.float32)
-        weights[slots] = found
-        own = ToxicityModel(weights, bias)
+        own = ToxicityModel.of(*shared.value)
         for texts in batches:
             batch = pa.RecordBatch.from_arrays([texts], ["text"])
             yield pa.array(np.concatenate([np.empty(0), *(own.scores(b.column(0)) for b in small_batches(batch, 0, PART_BYTES))]))
