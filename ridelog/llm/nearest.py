@@ -95,7 +95,9 @@ def best_matches(query_ids, queries, ids, vectors, allowed, most: int):
         least = np.partition(rough, -most, axis=1)[:, -most]
     else:
         least = np.full(len(queries), -np.inf)
-    q, x = np.nonzero((rough >= least[:, None] - 1e-9) & (rough > -np.inf))
+    # Rounding grows with the vectors' lengths.
+    slack = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    q, x = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
     # Matrix products may round equal vectors differently; row sums do not.
     score = np.concatenate([np.empty(0), *((queries[q[i : i + 65_536]] * vectors[x[i : i + 65_536]]).sum(axis=1) for i in range(0, len(q), 65_536))])
     order = np.lexsort((ids[x], -score, q))
@@ -131,13 +133,11 @@ def _blocks(vectors: DataFrame, most: int) -> DataFrame:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) of the rows that can be compared: finite, not all zero, and as long as most."""
+    """(vec_id, vector) of the rows that can be compared: with an id, finite and not all zero."""
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)).select(
+    return vectors.where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
     )
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
 
 
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame:
@@ -145,9 +145,14 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, most: int = 20) -
 
     Both tables have ``vec_id`` and ``embedding``.  Every vector is indexed; a
     vector is never its own neighbour.  Scores are double-precision inner
-    products of the original vectors, ties go to the smaller ``vec_id``.
+    products of the original vectors, ties go to the smaller ``vec_id``.  Of
+    vectors of several lengths only those of the most frequent one in ``vectors``
+    are compared.
     """
     index, asked = usable_vectors(vectors), usable_vectors(queries)
+    lengths = index.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    same = F.size("vector") == (lengths["n"] if lengths else 0)
+    index, asked = index.where(same), asked.where(same)
     size = index.count()
     share = min(1.0, TRAINING_VECTORS / max(1, size))
     picked = index.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("vector").toPandas()

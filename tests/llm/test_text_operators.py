@@ -288,6 +288,13 @@ def test_isolated_vectors_among_copies_have_neighbours(spark):
     assert {r["query_id"]: r["count"] for r in found} == {i: 20 for i in range(1790, 1804)}
 
 
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 7)] + [(20, [1.0]), (40, [2.0]), (60, [3.0]), (80, None), (100, [float("nan"), 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_neighbours(vectors.where("vec_id in (1, 20, 40, 60)"), vectors, 2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 6, 7.0), (1, 2, 5, 6.0)]
+
+
 def test_nearest_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32)).astype(np.float32)
