@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from ridelog.llm.arrow_text import small_batches
 from ridelog.llm.bloom import bloom_filter
-from ridelog.llm.components import connected_components
 from ridelog.llm.shingles import mix, shingle_sets
 from ridelog.llm.storage import stored
+from ridelog.operators.components import connected_components
 
 # Sketches have four bits or more for each shingle, so that they tell sets apart at any size.
 LEAST_SKETCH_BITS = 1 << 10

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ridelog.llm import (
-    components, exact_dedup, jobs, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
+    exact_dedup, jobs, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
     toxicity,
 )
 
@@ -126,12 +126,6 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_components_of_a_long_path(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
-    found = {r["node"]: r["root"] for r in components.connected_components(edges).collect()}
-    assert found == {**{i: 0 for i in range(1, 61)}, 101: 100}
-
-
 def test_merge_dropout_is_lossless_and_seeded(docs):
     model = jobs.tokenizer("piece_bpe_32k.model")
     runs = []
