@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from helpers import at, candidates_df, minutes, raw_df, raw_row, trips_df
-from ridelog.operators import admission, interval_join, timelines, turns
+from ridelog.operators import admission, components, interval_join, timelines, turns
 from ridelog.plans import guard_jobs, ingest_jobs, log_jobs, migration
 from ridelog.plans.trip_store import insert_clean_trips, insert_trips, refused_trips, stored_trips
 from ridelog.schemas import CANDIDATE_SCHEMA, TRIP_SCHEMA
@@ -220,3 +220,9 @@ def test_a_failed_migration_leaves_the_store_as_it_was(spark, tmp_path):
     with pytest.raises(ValueError):
         insert_clean_trips(spark, root, trips_df(spark, [(30, 20)]), "migrated")
     assert set(committed_parts(spark, root)) == {"stored"} and refused_trips(spark, root).isEmpty()
+
+
+def test_components_of_a_long_path(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
+    found = {r["node"]: r["root"] for r in components.connected_components(edges).collect()}
+    assert found == {**{i: 0 for i in range(1, 61)}, 101: 100}
