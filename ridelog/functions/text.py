@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 # seconds, then minutes, then hours.
 UNIT_REWRITES = (("SEG", "s"), ("MIN", "m"), ("H", "h"))
 
-# A normalized duration: three digit runs, each possibly empty, with units h, m, s.
+# A duration, raw or normalized: three digit runs, each possibly empty, with units h, m, s.
 # \A and \z anchor the whole text, so a trailing line break does not match.
-DURATION_PATTERN = r"\A([0-9]*)h ([0-9]*)m ([0-9]*)s\z"
+DURATION_PATTERN = r"\A[0-9]*[hH] [0-9]*(?:m|MIN) [0-9]*(?:s|SEG)\z"
 
 # A day-first start: day, month and hour with one or two digits, a four-digit
-# year, two-digit minutes and optional two-digit seconds.
-START_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
-
+# year, two-digit minutes and optional two-digit seconds.  Any other text takes
+# the last branch, which leaves all groups empty.
+START_PATTERN = r"\A(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?\z|(?s:.*)\z)"
+ISO_START = "$3-$2-$1 $4:$5$6"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,49 +35,38 @@ def normalize_duration(c: Column | str) -> Column:
     return out
 
 
-def is_wellformed_duration(normalized: Column | str) -> Column:
-    """True when a normalized duration is exactly ``<digits>h <digits>m <digits>s``."""
-    return _col(normalized).rlike(DURATION_PATTERN)
-
+def is_wellformed_duration(c: Column | str) -> Column:
+    """True when a duration, raw or normalized, is exactly ``<digits>h <digits>m <digits>s`` once normalized."""
+    return _col(c).rlike(DURATION_PATTERN)
 
-def _to_bigint(run: Column) -> Column:
-    return F.when(run == "", F.lit(0).cast("bigint")).otherwise(run.cast("bigint"))
 
-
-def duration_seconds(normalized: Column | str) -> Column:
-    """Seconds of a well-formed normalized duration; NULL when it is not well formed.
+def duration_seconds(c: Column | str) -> Column:
+    """Seconds of a well-formed duration, raw or normalized; NULL when it is not well formed.
 
     Fields are unbounded (``90m`` is valid) and an empty digit run counts as 0.
     Once the shape is checked, the runs are cut out with plain string functions,
     which are much cheaper than further regular-expression passes.
     """
-    text = _col(normalized)
-    hours = F.substring_index(text, "h ", 1)
-    minutes = F.substring_index(F.substring_index(text, "m ", 1), "h ", -1)
-    seconds = F.substring_index(F.substring_index(text, "s", 1), "m ", -1)
-    secs = _to_bigint(hours) * 3600 + _to_bigint(minutes) * 60 + _to_bigint(seconds)
-    return F.when(is_wellformed_duration(text), secs)
+    text = _col(c)
+
+    def run(field: Column, unit: str) -> Column:
+        digits = F.substring_index(F.substring_index(field, unit.upper(), 1), unit, 1)
+        return F.concat(F.lit("0"), digits).cast("bigint")
+
+    hours = run(text, "h")
+    minutes = run(F.substring_index(F.substring_index(text, " ", 2), " ", -1), "m")
+    seconds = run(F.substring_index(text, " ", -1), "s")
+    return F.when(is_wellformed_duration(text), hours * 3600 + minutes * 60 + seconds)
 
 
 def try_parse_start(c: Column | str) -> Column:
     """Day-first ``d/M/yyyy H:mm[:ss]`` text as TIMESTAMP_NTZ; NULL if misshapen or not a real time.
 
-    One regular expression checks the shape; the fields are then cut out with
-    plain string functions and assembled without reference to any time zone.
+    One pass of a regular expression checks the shape and puts the fields in the
+    order of a cast.  Java never compiles a very long method, and cutting out
+    field by field made the code for a row long enough to run ten times slower.
     """
-    text = _col(c)
-    date_part = F.substring_index(text, " ", 1)
-    time_part = F.substring_index(text, " ", -1)
-    day = F.substring_index(date_part, "/", 1).try_cast("int")
-    month = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).try_cast("int")
-    year = F.substring_index(date_part, "/", -1).try_cast("int")
-    hour = F.substring_index(time_part, ":", 1).try_cast("int")
-    minute = F.substring_index(F.substring_index(time_part, ":", 2), ":", -1).try_cast("int")
-    has_seconds = F.length(time_part) > F.length(F.substring_index(time_part, ":", 2))
-    sec = F.when(has_seconds, F.substring_index(time_part, ":", -1).try_cast("int")).otherwise(F.lit(0))
-    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, sec)
-    # Second 60 would roll over to the next minute; it names no real time.
-    return F.when(text.rlike(START_PATTERN), F.when(sec <= 59, parsed))
+    return F.regexp_replace(_col(c), START_PATTERN, ISO_START).try_cast("timestamp_ntz")
 
 
 def try_parse_id(c: Column | str) -> Column:

@@ -41,7 +41,7 @@ def is_negative(duration: str = "duration") -> Column:
 
 
 def is_wellformed(duration: str = "duration") -> Column:
-    return is_wellformed_duration(normalize_duration(duration))
+    return is_wellformed_duration(duration)
 
 
 def kept_condition(duration: str = "duration", required=REQUIRED_RAW) -> Column:
@@ -75,7 +75,8 @@ def drop_reason(duration: str = "duration", required=REQUIRED_RAW) -> Column:
     )
 
 
-def _abort_on_invalid(kept: DataFrame) -> DataFrame:
+def _keep_or_abort(raw: DataFrame) -> DataFrame:
+    """The rows that pass the drop rules; fails on one that cannot be typed."""
     bad_id = F.lit(False)
     for c in ID_COLUMNS:
         bad_id = bad_id | try_parse_id(c).isNull()
@@ -91,9 +92,9 @@ def _abort_on_invalid(kept: DataFrame) -> DataFrame:
         F.lit(" dest_id="),
         F.coalesce(F.col("dest_id"), F.lit("NULL")),
     )
-    # The drop rules are repeated inside the check so that its outcome does not
-    # depend on the order in which Spark evaluates the filter's conjuncts.
-    return kept.where(F.when(kept_condition() & bad, F.raise_error(message)).otherwise(F.lit(True)))
+    # One condition, so that dropped rows are never checked, in whatever order
+    # Spark evaluates a filter's conjuncts, and each text is read only once.
+    return raw.where(F.when(~kept_condition(), F.lit(False)).when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def type_trips(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +105,7 @@ def type_trips(kept: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         try_parse_start("start_ts").alias("start_ts"),
         try_parse_id("origin_id").alias("origin_id"),
         try_parse_id("dest_id").alias("dest_id"),
-        duration_seconds(normalize_duration("duration")).alias("duration_s"),
+        duration_seconds("duration").alias("duration_s"),
         *keep,
     )
 
@@ -116,8 +117,7 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     columns in ``keep``; one row per kept input row, repeats included.  Map-only:
     no shuffle.
     """
-    kept = raw.where(kept_condition())
-    return type_trips(_abort_on_invalid(kept), keep)
+    return type_trips(_keep_or_abort(raw), keep)
 
 
 def dropped_rows(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -110,3 +111,10 @@ def test_catalogs(spark):
     assert cat["1h 2m 3s"].normalized == "1h 2m 3s" and cat["1h 2m 3s"].wellformed
     starts = cleaning.start_text_catalog(raw_df(spark, [raw_row(start_ts="01/01/1900 00:00")])).collect()
     assert starts[0].before_floor is True
+
+
+def test_cleaning_code_is_short_enough_to_be_compiled(spark, capfd):
+    cleaning.clean_trips(raw_df(spark, [raw_row()])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
+    # Java leaves methods of more than 8,000 bytes to its interpreter.
+    assert sizes and max(sizes) <= 8_000

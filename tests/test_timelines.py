@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -226,3 +227,20 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     found = {r["node"]: r["root"] for r in components.connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(1, 61)}, 101: 100}
+
+
+def test_short_trips_do_not_meet_each_other_at_the_level_of_a_long_one(spark):
+    n = 100_000
+    start = F.timestamp_add("MINUTE", F.col("id") * 5, F.lit(at(0)))
+    short = spark.range(n).select("id", F.lit(7).alias("user_id"), start.alias("start_ts"), F.timestamp_add("MINUTE", F.lit(3), start).alias("end_ts"))
+    long = spark.createDataFrame([(n, 7, at(0), at(5 * n))], short.schema)
+    began = time.monotonic()
+    pairs = interval_join.self_overlap_pairs(short.unionByName(long), "id")
+    assert pairs.agg(F.count("*"), F.min("b_id")).first() == (n, n)
+    # Comparing every two of the short trips takes minutes.
+    assert time.monotonic() - began < 60
+
+
+def test_tracing_sends_no_table_through_the_driver(spark):
+    traced = log_jobs.trace_trip_rows(spark, tables_dir("sf0.001"))
+    assert "Broadcast" not in traced._jdf.queryExecution().executedPlan().toString()
