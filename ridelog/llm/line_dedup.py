@@ -8,9 +8,9 @@ dropped from all of them but the first, so that no text vanishes from the corpus
 because it has copies.  Short lines and lines of mostly fields have no template;
 they are dropped when the very same line recurs.
 
-How many documents make a line recur grows with the corpus, as a short line that
-people simply write often is no boilerplate.  A long line is a passage, and
-recurs from two documents on.
+How many documents make a line recur does not depend on the size of the corpus:
+what goes from a small one also goes from a larger one that holds it.  A long line
+is a passage, and recurs from two documents on.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from ridelog.llm.storage import stored
 
 LEADING_TOKENS = 3
 SHORTEST_LINE = 5
-DOCUMENTS = 3  # a line recurs in so many documents, or in one of every CORPUS_SHARE if that is more
-CORPUS_SHARE = 5_000
+DOCUMENTS = 3  # a line recurs in so many documents
 LONG_BYTES = 200  # about 35 English words, or 65 signs of a script without spaces
 LONG_DOCUMENTS = 2
 CONSTANT = 0.75  # of a template's words; fields with digits do not count
@@ -111,17 +110,15 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, documents: int = DOCUMENTS
     return whole.unionByName(alike).groupBy("line").agg(F.min("keeper").alias("keeper"))
 
 
-def drop_recurring_lines(docs: DataFrame, documents: int | None = None) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Each document without the lines that recur, themselves or by their template, in ``documents`` documents or more.
 
     Returns ``doc_id``, ``text`` and ``dropped``, the number of lines that went.
-    A recurring line stays in the document with the smallest ``doc_id``.  By
-    default a line recurs in three documents, or in one of every 5,000 if that is
-    more; lines of 200 bytes or more recur from two on.  Blank lines always stay.
+    A recurring line stays in the document with the smallest ``doc_id``.  Lines
+    of 200 bytes or more recur from two documents on.  Blank lines always stay.
     A null text becomes an empty one; rows without ``doc_id`` are returned
     unchanged and do not count; rows that share one count as several documents.
     """
-    documents = documents or max(DOCUMENTS, -(-docs.count() // CORPUS_SHARE))
     keys = stored(_line_keys(docs), "line-keys")
     recurring = recurring_lines(docs, keys, documents)
     lost = keys.join(recurring, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))

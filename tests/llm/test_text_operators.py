@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -209,6 +210,12 @@ def test_equal_lines_of_any_kind_are_dropped(spark):
     assert found == {0: (texts[0], 0), 1: ("own boris\n\npage 1", 3), 2: ("own chloe\n\npage 2", 3)}
 
 
+def test_a_line_recurs_in_three_documents_of_a_large_corpus_too(spark):
+    text = F.when(F.col("id") < 3, F.concat(F.lit("Read more\n"), F.col("id"))).otherwise(F.col("id").cast("string"))
+    found = line_dedup.drop_recurring_lines(spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert [tuple(r) for r in found.where("doc_id < 3").orderBy("doc_id").collect()] == [(0, "Read more\n0", 0), (1, "1", 1), (2, "2", 1)]
+
+
 def test_the_first_document_keeps_a_long_line_that_two_share(spark):
     passage = prose(30, 60)
     rows = spark.createDataFrame([(i, f"{prose(31 + i, 6)}\n{passage}") for i in (1, 2)], "doc_id bigint, text string")
