@@ -63,8 +63,7 @@ def try_parse_start(c: Column | str) -> Column:
     """Day-first ``d/M/yyyy H:mm[:ss]`` text as TIMESTAMP_NTZ; NULL if misshapen or not a real time.
 
     One pass of a regular expression checks the shape and puts the fields in the
-    order of a cast.  Java never compiles a very long method, and cutting out
-    field by field made the code for a row long enough to run ten times slower.
+    order of a cast, which is much cheaper than cutting them out one by one.
     """
     return F.regexp_replace(_col(c), START_PATTERN, ISO_START).try_cast("timestamp_ntz")
 

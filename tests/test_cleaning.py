@@ -113,8 +113,8 @@ def test_catalogs(spark):
     assert starts[0].before_floor is True
 
 
-def test_cleaning_code_is_short_enough_to_be_compiled(spark, capfd):
+def test_cleaning_leaves_room_in_the_compiled_code(spark, capfd):
     cleaning.clean_trips(raw_df(spark, [raw_row()])).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
-    # Java leaves methods of more than 8,000 bytes to its interpreter.
-    assert sizes and max(sizes) <= 8_000
+    # Java compiles methods of up to 8,000 bytes, and other steps share one with the cleaning.
+    assert sizes and max(sizes) <= 4_000
