@@ -17,7 +17,7 @@ from helpers import raw_df, raw_row, trips_df
 from ridelog.plans import migration
 from ridelog.session import materialize
 from ridelog.sources import exports
-from ridelog.sources.readers import read_trip_csv, read_trip_log, write_trip_csv
+from ridelog.sources.readers import SPLIT_BYTES, read_trip_csv, read_trip_log, write_trip_csv
 from ridelog.sources.tables import append_part, committed_parts, read_table
 
 
@@ -107,3 +107,23 @@ def test_a_long_quoted_field_is_read(spark):
     line = f'201701;7;01/01/2017 08:00;1;"{long_name}";2;B;0H 1MIN 0SEG;01/01/2016'
     found = spark.createDataFrame([(line,)], "line string").where(F.col("line").rlike(exports.RECORD_PATTERN))
     assert found.count() == 1
+
+
+def test_large_raw_tables_take_more_tasks_rather_than_longer_ones(spark):
+    folder = tempfile.mkdtemp(prefix="ridelog-splits-")
+    path = os.path.join(folder, "trip_log.parquet")
+    # Made-up text that hardly compresses, in place of many millions of trips.
+    spark.range(350_000).select(F.sha2(F.col("id").cast("string"), 512).alias("origin_name")).coalesce(1).write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    assert size > 5 * SPLIT_BYTES
+    assert read_trip_log(spark, folder).rdd.getNumPartitions() >= size / SPLIT_BYTES
+
+
+def test_smaller_splits_set_by_the_user_stay(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "1m")
+    try:
+        read_trip_log(spark, tables_dir("sf0.001"))
+        assert spark.conf.get(setting) == "1m"
+    finally:
+        spark.conf.unset(setting)
