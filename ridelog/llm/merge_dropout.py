@@ -10,8 +10,11 @@ to the text it came from.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+import re
+import struct
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,9 @@ BLANK = "▁"
 WRITTEN_BLANK = "\0" + BLANK
 LONG_CHUNK = 64  # bytes; longer chunks seldom repeat, so none of their segmentations is remembered
 REMEMBERED_CHUNKS = 200_000  # some 60 MB
+# Words that the library's own encoder may segment: it reads a blank sign as a blank, and other white space is left to the chunks' own rules.
+PLAIN_WORD = re.compile(rb" (?:(?!\xe2\x96\x81)[^\x00-\x20])+")
+NEVER = float("inf")  # the place of two signs that no piece joins
 
 
 def _gaps(keys: np.ndarray, draw: int | np.ndarray, dropout: float) -> np.ndarray:
@@ -41,27 +47,62 @@ class MergeModel:
     """The pieces of a model file, and an encoder that remembers how it segmented chunks of text."""
 
     def __init__(self, model_file: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
-        self.pieces = {model.id_to_piece(i): (-model.get_score(i), i) for i in ids if not special[i]}
+        self.ids = {model.id_to_piece(i): i for i in ids if not special[i]}
+        self.order = {piece: -model.get_score(i) for piece, i in self.ids.items()}  # merges with lower numbers come first
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self.spelled = [b"" if special[i] else model.id_to_piece(i).replace(BLANK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.spelled[i] = bytes([value])
+        self.byte_ids = set(self.bytes.values())
         self.known: dict[bytes | tuple[bytes, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, chunk: str, skips: Iterable[int] = ()) -> tuple[list[int], int]:
+    def segment(self, chunk: str, skips: Collection[int] = ()) -> tuple[list[int], int]:
         """Token ids of a chunk and how many merges came up; those whose places in that order are in ``skips`` are passed over."""
-        signs = [BLANK if c == " " else WRITTEN_BLANK if c == BLANK else c for c in chunk]
+        if BLANK in chunk:
+            signs = [BLANK if c == " " else WRITTEN_BLANK if c == BLANK else c for c in chunk]
+        else:
+            signs = list(chunk.replace(" ", BLANK))
+        merge = self._merge_short if len(signs) <= LONG_CHUNK else self._merge_long
+        signs, came_up = merge(signs, skips)
+        ids = []
+        for sign in signs:
+            if sign in self.ids:
+                ids.append(self.ids[sign])
+            else:
+                ids.extend(self.bytes[b] for b in (BLANK if sign == WRITTEN_BLANK else sign).encode())
+        return ids, came_up
+
+    def _merge_short(self, signs: list[str], skips: Collection[int]) -> tuple[list[str], int]:
+        """Merges with the places of all pairs in a plain list: the fastest way for a word, but quadratic in its length."""
+        order, came_up = self.order.get, 0
+        waiting = [order(a + b, NEVER) for a, b in pairwise(signs)]
+        while waiting and (best := min(waiting)) < NEVER:
+            at = waiting.index(best)
+            came_up += 1
+            if came_up - 1 in skips:
+                waiting[at] = NEVER
+                continue
+            signs[at] += signs.pop(at + 1)
+            del waiting[at]
+            if at < len(waiting):
+                waiting[at] = order(signs[at] + signs[at + 1], NEVER)
+            if at:
+                waiting[at - 1] = order(signs[at - 1] + signs[at], NEVER)
+        return signs, came_up
+
+    def _merge_long(self, signs: list[str], skips: Collection[int]) -> tuple[list[str], int]:
+        """The same merges with an agenda, for chunks of any length."""
         after, before = list(range(1, len(signs) + 1)), list(range(-1, len(signs) - 1))
         agenda: list[tuple[float, int, int, str]] = []
-        pieces, skipped, came_up = self.pieces, set(skips), 0
+        order, skipped, came_up = self.order, set(skips), 0
 
         def consider(left: int, right: int) -> None:
             joined = signs[left] + signs[right]
-            if joined in pieces:
-                heapq.heappush(agenda, (pieces[joined][0], left, right, joined))
+            if joined in order:
+                heapq.heappush(agenda, (order[joined], left, right, joined))
 
         for i in range(len(signs) - 1):
             consider(i, i + 1)
@@ -79,24 +120,30 @@ class MergeModel:
                 consider(left, after[left])
             if before[left] >= 0:
                 consider(before[left], left)
-        ids = []
-        for sign in filter(None, signs):
-            if sign in pieces:
-                ids.append(pieces[sign][1])
-            else:
-                ids.extend(self.bytes[b] for b in (BLANK if sign == WRITTEN_BLANK else sign).encode())
-        return ids, came_up
+        return [sign for sign in signs if sign], came_up
 
     def _chunk(self, chunk: bytes, skips: tuple[int, ...] = ()) -> tuple[bytes, int]:
         """``segment`` with ids as bytes, remembered: the result depends on nothing but the chunk and what is skipped."""
         at = (chunk, skips) if skips else chunk
         if (found := self.known.get(at)) is None:
             ids, came_up = self.segment(chunk.decode(), skips)
-            found = np.array(ids, "<u4").tobytes(), came_up
+            found = struct.pack(f"<{len(ids)}I", *ids), came_up
             if len(self.known) < REMEMBERED_CHUNKS and len(chunk) <= LONG_CHUNK:
                 self.known[at] = found
         return found
 
+    def _undropped(self, chunks: list[bytes]) -> list[tuple[bytes, int]]:
+        """``segment`` of each chunk with no merge passed over; the library's encoder takes the new words, many in one call."""
+        new = [c for c in chunks if c not in self.known and PLAIN_WORD.fullmatch(c)]
+        words, found = [c.decode() for c in new], {}
+        for chunk, word, ids in zip(new, words, self.model.encode([w[1:] for w in words], num_threads=1), strict=True):
+            # Each merge leaves one sign less.  That does not hold for signs spelled in bytes, nor if the model rewrites its text.
+            if self.byte_ids.isdisjoint(ids) and b"".join([self.spelled[i] for i in ids]) == chunk:
+                found[chunk] = struct.pack(f"<{len(ids)}I", *ids), len(word) - len(ids)
+        kept = [c for c in found if len(c) <= LONG_CHUNK][: max(0, REMEMBERED_CHUNKS - len(self.known))]
+        self.known.update((c, found[c]) for c in kept)
+        return [found.get(c) or self._chunk(c) for c in chunks]
+
     def _vary(self, which: np.ndarray, chunks: list[bytes], found: list[tuple[bytes, int]], keys: np.ndarray, dropout: float) -> np.ndarray:
         """Draws the skipped merges of every occurrence by its own key; appends new segmentations to ``found`` and says which to use."""
         used, skips = which.copy(), [()] * len(chunks)
@@ -142,7 +189,7 @@ class MergeModel:
         starts = np.append(np.flatnonzero(begins), len(data))
         coded = binary_slices(data, starts).dictionary_encode()
         which, chunks = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        found, used = [self._chunk(c) for c in chunks], which
+        found, used = self._undropped(chunks), which
         if dropout:
             row = np.searchsorted(rows, starts[:-1], "right") - 1
             place = starts[:-1] - rows[row]

@@ -151,6 +151,21 @@ def test_every_occurrence_of_a_word_draws_its_own_merges():
     assert len({tuple(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])}) == 5
 
 
+def test_every_way_to_segment_a_word_agrees():
+    model = merge_dropout.MergeModel(jobs.tokenizer("piece_bpe_32k.model"))
+    # Words made up for the test: letters of several scripts, signs spelled in bytes, a written blank sign, other white space.
+    words = [" information", " 1234567", " ẞtraße", " 漢字かな", " \U00013000x", " a▁b", "\n\nline", " a\tb", " ", " <s>", " aaaaaaaaaaaa"]
+    for word in words:
+        for skips in ((), (0,), (1, 2), (0, 3, 4)):
+            signs = ["▁" if c == " " else "\0▁" if c == "▁" else c for c in word]
+            assert model._merge_short(list(signs), skips) == model._merge_long(list(signs), skips)
+    called = []
+    model._chunk, one = (lambda chunk, *skips: called.append(chunk) or one(chunk, *skips)), model._chunk
+    found = model._undropped([w.encode() for w in words])
+    assert [(np.frombuffer(ids, "<u4").tolist(), n) for ids, n in found] == [model.segment(w) for w in words]
+    assert b" information" not in called  # new words are segmented together, not one by one
+
+
 def test_licenses_are_found_inside_long_texts(spark):
     texts = [None, "", prose(7, 300) + " Released under the MIT License. " + prose(8, 300), prose(9, 900), "released under the mit"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
