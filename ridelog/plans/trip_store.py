@@ -6,7 +6,7 @@ adds one part.  Refused trips go to a second table beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.admission import accepted_rows, admit_in_order
@@ -44,6 +44,12 @@ def insert_trips(spark: SparkSession, root: str, candidates: DataFrame, part: st
     return labels
 
 
+def _within(others: DataFrame) -> Column:
+    """Whether a trip lies at least partly between the first start and the last end of ``others``; never NULL."""
+    first, last = others.agg(F.min("start_ts")).scalar(), others.agg(F.max("end_ts")).scalar()
+    return F.coalesce((F.col("end_ts") >= first) & (F.col("start_ts") <= last), F.lit(False))
+
+
 def insert_clean_trips(spark: SparkSession, root: str, trips: DataFrame, part: str) -> None:
     """Adds the trips that clash with no trip in the table; ``trips`` must not clash with each other.
 
@@ -51,7 +57,11 @@ def insert_clean_trips(spark: SparkSession, root: str, trips: DataFrame, part: s
     """
     trips = trips.transform(materialize)
     assert_valid(trips)
-    counted = overlap_counts(trips, read_table(spark, root, exclude=[part])).transform(materialize)
+    stored = read_table(spark, root, exclude=[part])
+    # A new log mostly follows the stored trips, and then few trips of either side lie in the time that both cover.
+    near, zero = _within(stored), F.lit(0).cast("bigint")
+    counted = overlap_counts(trips.where(near), stored.where(_within(trips)))
+    counted = counted.unionByName(trips.where(~near).withColumn("clashes", zero)).transform(materialize)
     refused = counted.where("clashes > 0").select(*TRIP_COLUMNS, F.lit("clash_stored").alias("reason"))
     append_part(refused, _refused_root(root), part)
     append_part(counted.where("clashes = 0").select(*TRIP_COLUMNS), root, part)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from helpers import at, candidates_df, minutes, raw_df, raw_row, trips_df
 from ridelog.operators import admission, components, interval_join, timelines, turns
-from ridelog.plans import guard_jobs, ingest_jobs, log_jobs, migration
+from ridelog.plans import guard_jobs, ingest_jobs, log_jobs, migration, trip_store
 from ridelog.plans.trip_store import insert_clean_trips, insert_trips, refused_trips, stored_trips
 from ridelog.schemas import CANDIDATE_SCHEMA, TRIP_SCHEMA
 from ridelog.sources.readers import read_candidates, read_trip_csv, read_trip_log, table_path, write_trip_csv
@@ -215,6 +215,22 @@ def test_store_after_two_runs_holds_no_new_clash_and_takes_nothing_twice(spark):
     assert stored_trips(spark, store).count() == size
 
 
+def test_only_trips_within_the_stored_time_are_counted(spark, tmp_path, monkeypatch):
+    root, counted = str(tmp_path / "trips"), []
+
+    def counts(left, right):
+        counted.append((left.count(), right.count()))
+        return interval_join.overlap_counts(left, right)
+
+    monkeypatch.setattr(trip_store, "overlap_counts", counts)
+    insert_clean_trips(spark, root, as_trips(spark, [(1, 0, 10), (1, 100, 110), (2, 50, 60)]), "first")
+    new = [(1, 110, 120), (1, 121, 130), (2, 105, 115), (2, 200, 210), (3, 300, 310)]
+    insert_clean_trips(spark, root, as_trips(spark, new), "second")
+    assert counted == [(0, 0), (2, 1)]
+    assert [(r.user_id, r.start_ts) for r in refused_trips(spark, root).collect()] == [(1, at(110))]
+    assert stored_trips(spark, root).where("source = 'second'").count() == 4
+
+
 def test_a_failed_migration_leaves_the_store_as_it_was(spark, tmp_path):
     root = str(tmp_path / "trips")
     append_part(trips_df(spark, [(0, 10)]), root, "stored")
