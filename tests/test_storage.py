@@ -109,16 +109,33 @@ def test_a_long_quoted_field_is_read(spark):
     assert found.count() == 1
 
 
-def test_large_raw_tables_take_more_tasks_rather_than_longer_ones(spark):
+def large_raw_table(spark):
     folder = tempfile.mkdtemp(prefix="ridelog-splits-")
     path = os.path.join(folder, "trip_log.parquet")
     # Made-up text that hardly compresses, in place of many millions of trips.
     spark.range(350_000).select(F.sha2(F.col("id").cast("string"), 512).alias("origin_name")).coalesce(1).write.parquet(path)
     size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
     assert size > 5 * SPLIT_BYTES
+    return folder, size
+
+
+def test_large_raw_tables_take_more_tasks_rather_than_longer_ones(spark):
+    folder, size = large_raw_table(spark)
     assert read_trip_log(spark, folder).rdd.getNumPartitions() >= size / SPLIT_BYTES
 
 
+def test_shuffles_of_large_raw_tables_take_more_tasks_than_the_session_asks_for(spark):
+    folder, size = large_raw_table(spark)
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        grouped = read_trip_log(spark, folder).groupBy("origin_name").count()
+        assert grouped.rdd.getNumPartitions() >= size // SPLIT_BYTES
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
 def test_smaller_splits_set_by_the_user_stay(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     spark.conf.set(setting, "1m")
