@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a ``tokenizers`` file, encoding each distinct piece of text once per task.
+"""Token ids of whole texts by a ``tokenizers`` file, encoding most distinct pieces of text once per Python worker.
 
 Merges never cross a gap between words, so a text may be cut where a run of
 spaces or line feeds begins, each piece encoded alone, and the ids joined.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,9 +118,19 @@ class TextEncoder:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed_at: int) -> TextEncoder:
+    return TextEncoder(tokenizer_file)
+
+
+def encoder_for(tokenizer_file: str) -> TextEncoder:
+    """The encoder that a Python worker keeps from task to task, so that later tasks know the words of earlier ones."""
+    return _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
+
+
 def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int):
     """Yields (id column, ids end to end, offsets) for batches of (id, text), the end id appended to each text."""
-    encoder = TextEncoder(tokenizer_file)  # one for each task, so that nothing stays in memory after it
+    encoder = encoder_for(tokenizer_file)
     for batch in batches:
         for rows in small_batches(batch, 1, TEXT_BYTES):
             ids, offsets = encoder.encode(rows.column(1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import zlib
 from collections import defaultdict
 
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ridelog.llm import (
     exact_dedup, jobs, language, licenses, line_dedup, merge_dropout, near_join, nearest, packing, token_files,
-    toxicity,
+    token_ids, toxicity,
 )
 
 WORDS = "river stone cloud amber quiet lantern meadow copper winter harbor violet thunder pocket saddle engine marble".split()
@@ -65,6 +66,25 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert [r["doc_id"] for r in token_files.read_token_files(spark, folder, [3, 9]).orderBy("doc_id").collect()] == [3, 9]
 
 
+def test_later_tasks_know_the_words_of_earlier_ones(tmp_path, monkeypatch):
+    file = str(tmp_path / "words.json")
+    learned, learn = [], token_ids.TextEncoder._learn
+    monkeypatch.setattr(token_ids.TextEncoder, "_learn", lambda self, pieces: learned.extend(pieces) or learn(self, pieces))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words of a text"]})
+
+    def task(name: str) -> list[int]:
+        [(_, ids, _)] = token_ids.encoded_rows(iter([rows]), name, 2)
+        return ids.tolist()
+
+    for tokenizer in ("word_bpe_49k.json", "byte_bpe_50k.json"):  # a file that changes is read again
+        shutil.copy(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), file)
+        learned.clear()
+        assert task(file) == ids_of(tokenizer, "some words of a text")
+        assert len(learned) == 5
+        assert task(file) == ids_of(tokenizer, "some words of a text")
+        assert len(learned) == 5
+
+
 def test_a_damaged_frame_is_noticed(tmp_path):
     path = tmp_path / "one.zst"
     with open(path, "wb") as out:
